@@ -292,3 +292,82 @@ def airtime_sessions(plays: DataFrame, gap_minutes: int = 30, bucket_seconds: in
         F.timestamp_micros(F.unix_micros("last") + F.lit(gap_us)).alias("session_end"),
         "plays",
     )
+
+
+# Reference results for DuckDB over a ``plays`` view, used by the tests.
+PLAYS_PER_RADIO_DAY_SQL = """
+SELECT radio, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS plays,
+       count(DISTINCT CASE WHEN artist IS NOT NULL AND title IS NOT NULL
+                           THEN [artist, title] END) AS songs,
+       count(DISTINCT artist) AS artists
+FROM plays WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_TITLES_PER_RADIO_SQL = """
+SELECT radio, CAST(rank AS INTEGER) AS rank, artist, title, plays FROM (
+  SELECT radio, artist, title, count(*) AS plays,
+         row_number() OVER (PARTITION BY radio ORDER BY count(*) DESC, artist, title) AS rank
+  FROM plays WHERE radio IS NOT NULL AND artist IS NOT NULL AND title IS NOT NULL
+  GROUP BY radio, artist, title)
+WHERE rank <= 10
+"""
+
+ARTIST_SHARE_PER_RADIO_SQL = """
+SELECT radio, artist, plays, CAST(plays AS DOUBLE) / total AS share FROM (
+  SELECT radio, artist, count(*) AS plays, sum(count(*)) OVER (PARTITION BY radio) AS total
+  FROM plays WHERE radio IS NOT NULL GROUP BY radio, artist)
+WHERE artist IS NOT NULL
+"""
+
+DISTINCT_TITLES_PER_ARTIST_SQL = """
+SELECT artist, count(DISTINCT title) AS titles, count(DISTINCT radio) AS radios, count(*) AS plays
+FROM plays WHERE artist IS NOT NULL GROUP BY artist
+"""
+
+CREDITED_ARTIST_PLAYS_SQL = """
+WITH rows AS (SELECT row_number() OVER () AS rid, trim(artist) AS main,
+                     list_distinct(list_filter(list_transform(string_split(allArtists, ','),
+                                                              lambda x: trim(x)), lambda x: x <> '')) AS names
+              FROM plays WHERE allArtists IS NOT NULL),
+     credits AS (SELECT rid, main, unnest(names) AS credited_artist FROM rows)
+SELECT credited_artist, count(*) AS plays,
+       count(*) FILTER (WHERE credited_artist = main) AS main,
+       count(*) - count(*) FILTER (WHERE credited_artist = main) AS featured
+FROM credits GROUP BY credited_artist
+"""
+
+DAILY_ARTIST_RANK_SQL = """
+SELECT day, artist, plays, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, artist, count(*) AS plays,
+         dense_rank() OVER (PARTITION BY CAST(timezone('UTC', "timestamp") AS DATE)
+                            ORDER BY count(*) DESC) AS rank
+  FROM plays WHERE "timestamp" IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2)
+WHERE rank <= 20
+"""
+
+HOUR_OF_DAY_PROFILE_SQL = "SELECT radio, " + ", ".join(
+    f"count(*) FILTER (WHERE hour(timezone('UTC', \"timestamp\")) = {h}) AS h{h:02d}" for h in range(24)
+) + ' FROM plays WHERE "timestamp" IS NOT NULL AND radio IS NOT NULL GROUP BY radio'
+
+PLAYS_ROLLUP_RADIO_DAY_SQL = """
+SELECT CASE grouping(radio, day) WHEN 0 THEN 'day' WHEN 1 THEN 'radio' ELSE 'total' END AS level,
+       radio, day, count(*) AS plays
+FROM (SELECT radio, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM plays
+      WHERE "timestamp" IS NOT NULL AND radio IS NOT NULL)
+GROUP BY ROLLUP (radio, day)
+"""
+
+RADIO_OVERLAP_SQL = """
+WITH s AS (SELECT DISTINCT radio, artist, title FROM plays
+           WHERE radio IS NOT NULL AND artist IS NOT NULL AND title IS NOT NULL),
+     n AS (SELECT radio, count(*) AS n FROM s GROUP BY radio),
+     pairs AS (SELECT a.radio AS radio_a, b.radio AS radio_b, a.n AS na, b.n AS nb
+               FROM n a JOIN n b ON a.radio < b.radio),
+     shared AS (SELECT a.radio AS radio_a, b.radio AS radio_b, count(*) AS shared
+                FROM s a JOIN s b ON a.artist = b.artist AND a.title = b.title AND a.radio < b.radio
+                GROUP BY 1, 2)
+SELECT p.radio_a, p.radio_b, coalesce(shared, 0) AS shared,
+       CASE WHEN coalesce(shared, 0) = 0 THEN 0.0
+            ELSE CAST(shared AS DOUBLE) / (na + nb - shared) END AS jaccard
+FROM pairs p LEFT JOIN shared USING (radio_a, radio_b)
+"""

@@ -198,3 +198,50 @@ def batch_offsets(batch: DataFrame, consumer: str, batch_id: int) -> DataFrame:
     )
 
 
+
+
+# Reference results for DuckDB over ``offset_ledger`` and ``changelog_messages`` views.
+CONSUMER_LAG_SQL = """
+WITH committed AS (SELECT consumer, topic, "partition", max("offset") AS committed
+                   FROM offset_ledger GROUP BY ALL),
+     known AS (SELECT topic, "partition", max("offset") AS latest FROM changelog_messages GROUP BY ALL),
+     keys AS (SELECT consumer, topic, "partition" FROM committed
+              UNION
+              SELECT DISTINCT l.consumer, k.topic, k."partition"
+              FROM offset_ledger l JOIN known k ON l.topic = k.topic)
+SELECT k.consumer, k.topic, k."partition", c.committed, n.latest,
+       (SELECT count(*) FROM changelog_messages m
+        WHERE m.topic = k.topic AND m."partition" = k."partition"
+          AND (c.committed IS NULL OR m."offset" > c.committed)) AS lag
+FROM keys k LEFT JOIN committed c USING (consumer, topic, "partition")
+LEFT JOIN known n ON n.topic = k.topic AND n."partition" = k."partition"
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM changelog_messages))
+WHERE "offset" > prev + 1
+"""
+
+LEDGER_INTEGRITY_CHECK_SQL = """
+WITH c AS (SELECT consumer, topic, "partition", max("offset") AS committed FROM offset_ledger GROUP BY ALL),
+     b AS (SELECT topic, "partition", min("offset") AS lo, max("offset") AS hi FROM changelog_messages GROUP BY ALL)
+SELECT consumer, topic, "partition", committed,
+       CASE WHEN hi IS NULL THEN 'unknown_partition' WHEN committed > hi THEN 'beyond_end'
+            WHEN committed + 1 < lo THEN 'before_start' END AS problem
+FROM c LEFT JOIN b USING (topic, "partition")
+WHERE hi IS NULL OR committed > hi OR committed + 1 < lo
+"""
+
+MAX_OFFSETS_PER_PARTITION_SQL = """
+SELECT topic, "partition", max("offset") AS "offset" FROM changelog_messages GROUP BY topic, "partition"
+"""
+
+CONSUMER_RESTART_FROM_LEDGER_SQL = """
+WITH s AS (SELECT "partition", max("offset") + 1 AS start FROM offset_ledger
+           WHERE consumer = 'serving-upsert' AND topic = 'airplay-counts' GROUP BY ALL)
+SELECT m.topic, m."partition", m."offset" FROM changelog_messages m LEFT JOIN s USING ("partition")
+WHERE m.topic = 'airplay-counts' AND (s.start IS NULL OR m."offset" >= s.start)
+"""

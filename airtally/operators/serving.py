@@ -129,3 +129,30 @@ def serving_documents(serving: DataFrame) -> DataFrame:
     )
 
 
+
+
+# Reference results for DuckDB over a ``serving_counts`` view, used by the tests.
+CURRENT_SERVING_COUNTS_SQL = """
+SELECT radio, title, artist, arg_max("count", [version, epoch_us(written_at), "count"]) AS "count"
+FROM serving_counts GROUP BY radio, title, artist
+"""
+
+SERVING_TABLE_SUMMARY_SQL = """
+WITH cur AS (SELECT radio, title, artist,
+                    arg_max("count", [version, epoch_us(written_at), "count"]) AS "count"
+             FROM serving_counts GROUP BY radio, title, artist),
+     f AS (SELECT * FROM cur ORDER BY radio, title, artist LIMIT 1)
+SELECT (SELECT count(*) FROM cur) = 0 AS is_empty, (SELECT count(*) FROM cur) AS row_count,
+       (SELECT radio FROM f) AS first_radio, (SELECT title FROM f) AS first_title,
+       (SELECT artist FROM f) AS first_artist, (SELECT "count" FROM f) AS first_count
+"""
+
+SERVING_COUNT_RESETS_SQL = """
+WITH v AS (SELECT radio, title, artist, version,
+                  arg_max("count", epoch_us(written_at)) AS "count"
+           FROM serving_counts GROUP BY radio, title, artist, version),
+     p AS (SELECT *, lag(version) OVER w AS from_version, lag("count") OVER w AS from_count
+           FROM v WINDOW w AS (PARTITION BY radio, title, artist ORDER BY version))
+SELECT radio, title, artist, from_version, version AS to_version, from_count, "count" AS to_count
+FROM p WHERE "count" < from_count
+"""

@@ -393,3 +393,10 @@ def consumer_restart_from_ledger(
     starts = offsets.start_offsets(_ledger(spark, data_dir), consumer, topic, replay_last)
     msgs = _topic(spark, data_dir).where(F.col("topic") == topic)
     return offsets.messages_from(msgs, starts).select("topic", "partition", "offset")
+
+
+def late_play_report(spark: SparkSession, data_dir: str, delay_minutes: int = 10) -> DataFrame:
+    """Plays arriving behind a watermark of ``delay_minutes``, per radio and day."""
+    from airtally.operators import lateness
+
+    return lateness.late_play_report(_plays(spark, data_dir), delay_minutes)
