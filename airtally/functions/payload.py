@@ -28,6 +28,15 @@ _COUNT_TYPES = ["VOID", "BIGINT"]
 _FIELDS_AS_VARIANTS = "struct<radio variant, artist variant, title variant, count variant>"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a bounded input that arrives in fewer splits than the cluster has cores
+    (a single large file) before per-row parsing; inputs of many files pass unchanged."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def decode(df: DataFrame, value: str = "value", prefix: str = "") -> DataFrame:
     """Add the decoded payload and its checks to ``df``.
 
@@ -35,6 +44,7 @@ def decode(df: DataFrame, value: str = "value", prefix: str = "") -> DataFrame:
     ``prefix``). The text is parsed once; the object is then split into one variant per
     field, whose JSON type decides whether the field is acceptable.
     """
+    df = spread(df)
     text = F.col(value).cast("string")
     # Invalid UTF-8 is not JSON text; try_parse_json gives null for anything unparsable.
     parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), text))

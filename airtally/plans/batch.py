@@ -189,16 +189,23 @@ def play_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.play_quality_report(_plays(spark, data_dir))
 
 
-def partition_plays_by_radio_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def partition_plays_by_radio_date(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows_per_file: int = 5_000_000
+) -> DataFrame:
     """Store plays as Parquet folders by radio and humanDate, overwriting the target, and
-    read them back under the declared schema."""
+    read them back under the declared schema.
+
+    The write is rebalanced by (radio, humanDate): adaptive execution merges small
+    folders' rows into few tasks and splits a busy radio-day over several, so neither
+    one hot folder nor many tiny files result.
+    """
     from airtally.sources.plays import read_plays as _read
 
     out = out_dir or run_folder(spark, "plays_by_radio_date")
     plays = _plays(spark, data_dir)
-    plays.repartition("radio", "humanDate").write.mode("overwrite").partitionBy(
-        "radio", "humanDate"
-    ).parquet(out)
+    plays.hint("rebalance", "radio", "humanDate").write.mode("overwrite").option(
+        "maxRecordsPerFile", max_rows_per_file
+    ).partitionBy("radio", "humanDate").parquet(out)
     return _read(spark, out).select(*PLAY_COLUMNS)
 
 

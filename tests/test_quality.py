@@ -106,3 +106,11 @@ def test_new_titles_and_first_play(spark, odd):
     assert got.agg(F.sum("new_overall")).first()[0] == int(firsts["is_overall"].sum())
     active = r.assign(day=r["timestamp"].dt.tz_convert("UTC").dt.date)[["radio", "day"]].drop_duplicates()
     assert got.count() == len(active)
+
+
+def test_partitioned_copy_reads_back_the_same_rows(spark, odd):
+    from airtally.sources import read_plays
+
+    back = batch.partition_plays_by_radio_date(spark, odd)
+    src = read_plays(spark, f"{odd}/plays.parquet")
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
