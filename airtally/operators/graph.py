@@ -1,8 +1,9 @@
 """Graph jobs over plays: PageRank of song transitions and groups of co-credited artists.
 
 Both iterate DataFrame joins and aggregates until convergence. Each iteration's
-result is checkpointed to the session's checkpoint folder, which cuts the lineage so
-the plan stays the same size and a lost executor recomputes one iteration at most.
+result is checkpointed to the session's checkpoint folder. An iteration refers to the
+previous result more than once, so without the cut its plan would double in size each
+round; with it plans stay small and a lost executor recomputes one iteration at most.
 """
 
 from __future__ import annotations
@@ -48,39 +49,47 @@ def pagerank(
 
     Rank mass of nodes without out-edges is spread evenly over all nodes, so ranks sum
     to 1. Stops when no rank changes by more than ``tolerance``.
+
+    Edge shares, nodes and every iteration's ranks are hash-partitioned alike by the
+    song and checkpointed with that partitioning, so joining ranks to edges needs no
+    shuffle; an iteration shuffles only the contributions grouped by target song.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    nodes = nodes.select(*SONG).distinct().checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = edges.groupBy("src_artist", "src_title").agg(F.sum("w").alias("out_w"))
+    sources = out.select(F.col("src_artist").alias("artist"), F.col("src_title").alias("title"), F.lit(False).alias("src"))
+    nodes = nodes.select(*SONG).distinct().join(sources, on=SONG, how="left").select(
+        *SONG, F.col("src").isNull().alias("dangling")
+    ).repartition(parts, *SONG).checkpoint()
+    stats = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("dangling"), 1))).first()
+    n = stats[0]
+    if n == 0:
+        return nodes.select(*SONG, F.lit(None).cast("double").alias("rank"))
     share = edges.join(out, on=["src_artist", "src_title"]).select(
         F.col("src_artist").alias("artist"), F.col("src_title").alias("title"),
         "dst_artist", "dst_title", (F.col("w") / F.col("out_w")).alias("p"),
-    ).checkpoint()
-    sources = out.select(F.col("src_artist").alias("artist"), F.col("src_title").alias("title")).checkpoint()
+    ).repartition(parts, *SONG).checkpoint()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    dangling = stats[1] / n
     for _ in range(max_iterations):
-        dangling = ranks.join(sources, on=SONG, how="left_anti").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))
-        ).scalar()
-        flow = share.join(ranks, on=SONG).groupBy(
+        flow = share.join(ranks.select(*SONG, "rank"), on=SONG).groupBy(
             F.col("dst_artist").alias("artist"), F.col("dst_title").alias("title")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        new = nodes.join(flow, on=SONG, how="left").select(
-            *SONG,
+        new = ranks.join(flow, on=SONG, how="left").select(
+            *SONG, "dangling",
+            F.col("rank").alias("old"),
             (F.lit((1.0 - damping) / n)
-             + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
+             + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
         ).checkpoint()
-        change = new.join(ranks.withColumnRenamed("rank", "old"), on=SONG).agg(
-            F.max(F.abs(F.col("rank") - F.col("old")))
-        ).first()[0]
-        ranks = new
+        change, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
+        ).first()
+        ranks = new.drop("old")
         if change is None or change <= tolerance:
             break
-    return ranks
+    return ranks.select(*SONG, "rank")
 
 
 def song_transition_rank(plays: DataFrame) -> DataFrame:
@@ -129,12 +138,11 @@ def connected_components(links: DataFrame, max_iterations: int = 200) -> DataFra
         ).agg(F.min("label").alias("offer"))
         new = labels.join(offered, on="name", how="left").select(
             "name",
+            F.col("label").alias("old"),
             F.least("label", F.coalesce("offer", "label")).alias("label"),
         ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), on="name").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.drop("old")
         if changed == 0:
             break
     return labels

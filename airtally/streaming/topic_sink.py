@@ -5,6 +5,8 @@ messages always go to the same partition (hash of the key), and offsets within a
 partition are dense and rise with every micro-batch. Each micro-batch writes
 ``data/batch_id=N`` and the next free offset per partition to
 ``_high_water/batch_id=N``; a retried batch overwrites both with identical content.
+A producer whose first batches had no input starts its marks at the first batch that
+writes any.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ def keyed_messages(changes: DataFrame, key_fields: list[str], value: F.Column, p
     )
 
 
+_MARKS = "partition int, next_offset bigint"
+
+
 class FolderTopicWriter:
     """``foreachBatch`` writer appending one micro-batch of messages to a topic folder."""
 
@@ -37,14 +42,27 @@ class FolderTopicWriter:
         self.value = value
 
     def _next_offsets(self, spark, batch_id: int) -> DataFrame:
-        """Next free offset per partition after the batches before ``batch_id``."""
+        """Next free offset per partition, from the previous batch's marks.
+
+        Every batch writes the marks of all partitions it knows (carrying the others
+        forward), so only batch ``batch_id - 1`` is read, whatever the history length.
+        """
+        empty = spark.createDataFrame([], _MARKS)
+        if batch_id == 0:
+            return empty
+        try:
+            return spark.read.schema(_MARKS).parquet(f"{self.folder}/_high_water/batch_id={batch_id - 1}")
+        except AnalysisException:
+            if batch_id > 0 and not self._has_marks(spark):
+                return empty
+            raise
+
+    def _has_marks(self, spark) -> bool:
         try:
-            marks = spark.read.parquet(f"{self.folder}/_high_water")
+            spark.read.parquet(f"{self.folder}/_high_water").limit(1).collect()
+            return True
         except AnalysisException:
-            return spark.createDataFrame([], "partition int, next_offset bigint")
-        before = marks.where(F.col("batch_id") < batch_id)
-        latest = before.agg(F.max("batch_id")).scalar()
-        return before.where(F.col("batch_id") == latest).select("partition", "next_offset")
+            return False
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
