@@ -41,16 +41,16 @@ def start_producer(
     """Start the producer; messages go to ``topic_folder`` or, with ``kafka_options``,
     to the Kafka topic. The checkpoint holds progress and the counts."""
     counts = running_counts(stream_plays(spark, plays_path, max_files_per_trigger), artist)
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    if kafka_options is not None:
+        out = keyed_messages(counts, COUNT_KEY, encode_counts(), partitions).drop("partition")
+    else:
+        out = counts
+    writer = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     if kafka_options is not None:
-        msgs = keyed_messages(counts, COUNT_KEY, encode_counts(), partitions).drop("partition")
-        writer = msgs.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
         for k, v in kafka_options.items():
             writer = writer.option(k, v)
         return writer.format("kafka").option("topic", topic).start()

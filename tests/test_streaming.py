@@ -114,3 +114,32 @@ def test_foreach_row_upsert_equals_latest(spark, sf001):
     got = streams.foreach_row_upsert(spark, sf001)
     want = batch.rebuild_serving_from_topic(spark, sf001)
     assert_same_rows(spark_rows(got), spark_rows(want), "foreach")
+
+
+def test_user_fold_equals_native_totals(spark, odd, tmp_path):
+    from airtally.sources import stream_topic as _stream
+
+    topic = _stream(spark, f"{odd}/changelog_messages.parquet", topic="airplay-counts")
+    valid = messages.valid_messages(topic)
+    folded = consumers.artist_totals_with_state(valid, initial=1)
+    q = (folded.writeStream.outputMode("update").option("checkpointLocation", str(tmp_path / "cp"))
+         .foreachBatch(consumers.AppendBatches(str(tmp_path / "out"))).trigger(availableNow=True).start())
+    q.awaitTermination(600)
+    got = consumers.latest_batch_rows(spark, str(tmp_path / "out"), ["artist"])
+    msgs = read_topic(spark, f"{odd}/changelog_messages.parquet", topic="airplay-counts")
+    want = messages.artist_totals_additive(messages.valid_messages(msgs), initial=1)
+    assert_same_rows(spark_rows(got), spark_rows(want), "fold")
+
+
+def test_console_preview_modes(spark, odd, tmp_path):
+    from airtally.sources import stream_plays
+
+    counts = producer.running_counts(stream_plays(spark, f"{odd}/plays.parquet"), "Juno Marrow")
+    for mode in ("update", "complete"):
+        q = consumers.start_console_preview(counts, mode, str(tmp_path / mode), rows=3)
+        q.awaitTermination(600)
+        assert q.exception() is None
+    plays = stream_plays(spark, f"{odd}/plays.parquet")
+    q = consumers.start_console_preview(plays, "append", str(tmp_path / "append"), rows=3)
+    q.awaitTermination(600)
+    assert q.exception() is None
