@@ -371,3 +371,42 @@ SELECT p.radio_a, p.radio_b, coalesce(shared, 0) AS shared,
             ELSE CAST(shared AS DOUBLE) / (na + nb - shared) END AS jaccard
 FROM pairs p LEFT JOIN shared USING (radio_a, radio_b)
 """
+
+HOURLY_PLAYS_PER_RADIO_SQL = """
+SELECT radio, time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) AS window_start,
+       count(*) AS plays, count(*) FILTER (WHERE artist = 'Juno Marrow') AS hot_artist_plays
+FROM plays WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+"""
+
+SLIDING_ARTIST_PLAYS_SQL = """
+SELECT artist, window_start, count(*) AS plays FROM (
+  SELECT artist, time_bucket(INTERVAL 15 MINUTE, timezone('UTC', "timestamp")) - INTERVAL (15 * k) MINUTE
+           AS window_start
+  FROM plays, range(4) AS r(k) WHERE "timestamp" IS NOT NULL AND artist IS NOT NULL)
+GROUP BY artist, window_start
+"""
+
+FIRST_PLAY_PER_TITLE_SQL = """
+WITH r AS (SELECT artist, title, timezone('UTC', "timestamp") AS ts, radio FROM plays
+           WHERE "timestamp" IS NOT NULL AND artist IS NOT NULL AND title IS NOT NULL),
+     f AS (SELECT artist, title, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT radio) AS radios
+           FROM r GROUP BY artist, title)
+SELECT f.artist, f.title, f.first_ts,
+       (SELECT min(radio) FROM r WHERE r.artist = f.artist AND r.title = f.title AND r.ts = f.first_ts)
+           AS first_radio,
+       f.last_ts, f.radios
+FROM f
+"""
+
+NEW_TITLES_PER_DAY_SQL = """
+WITH r AS (SELECT radio, artist, title, "timestamp" AS ts FROM plays
+           WHERE "timestamp" IS NOT NULL AND radio IS NOT NULL AND artist IS NOT NULL AND title IS NOT NULL),
+     fr AS (SELECT radio, artist, title, min(ts) AS first_ts FROM r GROUP BY ALL),
+     fo AS (SELECT artist, title, min(ts) AS overall_ts FROM r GROUP BY ALL),
+     days AS (SELECT DISTINCT radio, CAST(timezone('UTC', ts) AS DATE) AS day FROM r),
+     c AS (SELECT fr.radio, CAST(timezone('UTC', first_ts) AS DATE) AS day, count(*) AS new_on_radio,
+                  count(*) FILTER (WHERE first_ts = overall_ts) AS new_overall
+           FROM fr JOIN fo USING (artist, title) GROUP BY ALL)
+SELECT d.radio, d.day, coalesce(new_on_radio, 0) AS new_on_radio, coalesce(new_overall, 0) AS new_overall
+FROM days d LEFT JOIN c USING (radio, day)
+"""

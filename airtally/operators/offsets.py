@@ -245,3 +245,20 @@ WITH s AS (SELECT "partition", max("offset") + 1 AS start FROM offset_ledger
 SELECT m.topic, m."partition", m."offset" FROM changelog_messages m LEFT JOIN s USING ("partition")
 WHERE m.topic = 'airplay-counts' AND (s.start IS NULL OR m."offset" >= s.start)
 """
+
+COMPACT_OFFSET_LEDGER_SQL = """
+SELECT consumer, topic, "partition", max("offset") AS "offset",
+       arg_max(batch_id, ["offset", batch_id, epoch_us(committed_at)]) AS batch_id,
+       arg_max(committed_at, ["offset", batch_id, epoch_us(committed_at)]) AS committed_at
+FROM offset_ledger GROUP BY consumer, topic, "partition"
+"""
+
+LEDGER_REPLAYS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_ledger)
+SELECT * FROM (
+  SELECT a.consumer, a.topic, a."partition", a."offset", a.batch_id, a.committed_at,
+         (SELECT max(b."offset") FROM d b WHERE b.consumer = a.consumer AND b.topic = a.topic
+            AND b."partition" = a."partition" AND b.committed_at < a.committed_at) AS prior_max
+  FROM d a)
+WHERE prior_max > "offset"
+"""

@@ -156,3 +156,11 @@ WITH v AS (SELECT radio, title, artist, version,
 SELECT radio, title, artist, from_version, version AS to_version, from_count, "count" AS to_count
 FROM p WHERE "count" < from_count
 """
+
+SERVING_COUNTS_AS_OF_SQL = """
+SELECT radio, title, artist,
+       arg_max("count", [version, epoch_us(written_at), "count"]) AS "count",
+       max(version) AS version
+FROM serving_counts WHERE written_at <= TIMESTAMPTZ '2025-03-12 00:00:00+00'
+GROUP BY radio, title, artist
+"""
