@@ -110,17 +110,29 @@ def _distinct_timed_songs(plays: DataFrame) -> DataFrame:
     return _not_null(plays, "timestamp", "radio", *SONG).distinct()
 
 
-def rotation_gaps(plays: DataFrame) -> DataFrame:
-    """Gaps between consecutive plays of a song on a radio: one row per repeat play,
-    ``gap_s`` in whole seconds and ``gap`` as exact seconds."""
-    songs = _distinct_timed_songs(plays).select("radio", *SONG, "timestamp")
-    with_prev = previous_values(
+def _with_previous_play(plays: DataFrame) -> DataFrame:
+    """Distinct plays of each (radio, song) with the timestamp of the play before.
+
+    Exact repeats share radio, song and day, so one shuffle by those serves both the
+    de-duplication and the ordered window.
+    """
+    rows = _not_null(plays, "timestamp", "radio", *SONG).withColumn(
+        "__day", time_bucket("timestamp", 86_400)
+    )
+    songs = rows.repartition("radio", *SONG, "__day").distinct().select("radio", *SONG, "timestamp", "__day")
+    return previous_values(
         songs,
         by=["radio", *SONG],
         order=["timestamp"],
         carry=["timestamp"],
-        bucket=time_bucket("timestamp", 86_400),
-    )
+        bucket=F.col("__day"),
+    ).drop("__day")
+
+
+def rotation_gaps(plays: DataFrame) -> DataFrame:
+    """Gaps between consecutive plays of a song on a radio: one row per repeat play,
+    ``gap_s`` in whole seconds and ``gap`` as exact seconds."""
+    with_prev = _with_previous_play(plays)
     return with_prev.where(F.col("prev_timestamp").isNotNull()).select(
         "radio", *SONG, "timestamp",
         whole_seconds_between("timestamp", "prev_timestamp").alias("gap_s"),
@@ -129,17 +141,20 @@ def rotation_gaps(plays: DataFrame) -> DataFrame:
 
 
 def rotation_gap_per_title(plays: DataFrame) -> DataFrame:
-    """Per radio and song with at least two plays: plays, shortest, longest and mean gap."""
-    songs = _distinct_timed_songs(plays).select("radio", *SONG, "timestamp")
-    span = songs.groupBy("radio", *SONG).agg(
+    """Per radio and song with at least two plays: plays, shortest, longest and mean gap.
+
+    One aggregation over the plays with their predecessor, so the distinct plays are
+    computed once.
+    """
+    gap = whole_seconds_between("timestamp", "prev_timestamp")
+    per = _with_previous_play(plays).groupBy("radio", *SONG).agg(
         F.count(F.lit(1)).alias("plays"),
+        F.min(gap).alias("min_gap_s"),
+        F.max(gap).alias("max_gap_s"),
         F.min("timestamp").alias("first"),
         F.max("timestamp").alias("last"),
-    ).where(F.col("plays") >= 2)
-    gaps = rotation_gaps(plays).groupBy("radio", *SONG).agg(
-        F.min("gap_s").alias("min_gap_s"), F.max("gap_s").alias("max_gap_s")
     )
-    return span.join(gaps, on=["radio", *SONG]).select(
+    return per.where(F.col("plays") >= 2).select(
         "radio", *SONG, "plays", "min_gap_s",
         (seconds_between("last", "first") / (F.col("plays") - 1)).alias("avg_gap_s"),
         "max_gap_s",

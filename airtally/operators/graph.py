@@ -121,31 +121,40 @@ def credit_links(plays: DataFrame) -> DataFrame:
     return hub.distinct()
 
 
-def connected_components(links: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Smallest name of each name's connected component, by repeated min-label passes
-    over the links, both directions, until no label changes."""
+def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Smallest name of each name's connected component.
+
+    Alternating large-star and small-star steps (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014) over edges kept as (hi, lo) with hi > lo. Each step
+    is one aggregate and one join; the rounds needed grow with the logarithm of the
+    component size, not with its diameter. Done when every edge points at a root,
+    i.e. the edges form stars around each component's smallest name.
+    """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
-    both = links.select(F.col("hub").alias("a"), F.col("name").alias("b")).unionByName(
-        links.select(F.col("name").alias("a"), F.col("hub").alias("b"))
+    nodes = links.select(F.col("hub").alias("name")).unionByName(links.select("name")).distinct().checkpoint()
+    edges = links.where(F.col("hub") != F.col("name")).select(
+        F.greatest("hub", "name").alias("hi"), F.least("hub", "name").alias("lo")
     ).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).select(
-        F.col("a").alias("name"), "label"
-    ).checkpoint()
-    for _ in range(max_iterations):
-        offered = both.join(labels.withColumnRenamed("name", "a"), on="a").groupBy(
-            F.col("b").alias("name")
-        ).agg(F.min("label").alias("offer"))
-        new = labels.join(offered, on="name", how="left").select(
-            "name",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-        ).checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.drop("old")
-        if changed == 0:
+    for _ in range(max_rounds):
+        # Large star: every node's higher neighbours attach to its smallest neighbour.
+        lowest = edges.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m"))
+        large = edges.join(lowest, on="lo", how="left").select(
+            "hi", F.coalesce("m", "lo").alias("lo")
+        ).distinct()
+        # Small star: a node and its lower neighbours attach to the smallest of those.
+        smallest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        moved = large.join(smallest, on="hi").where(F.col("lo") != F.col("m")).select(
+            F.col("lo").alias("hi"), F.col("m").alias("lo")
+        )
+        edges = moved.unionByName(smallest.select("hi", F.col("m").alias("lo"))).distinct().checkpoint()
+        roots_only = edges.join(edges.select(F.col("hi").alias("lo")), on="lo", how="left_semi").limit(1).count() == 0
+        if roots_only:
             break
-    return labels
+    labels = edges.groupBy(F.col("hi").alias("name")).agg(F.min("lo").alias("label"))
+    return nodes.join(labels, on="name", how="left").select(
+        "name", F.coalesce("label", "name").alias("label")
+    )
 
 
 def co_credit_artist_groups(plays: DataFrame) -> DataFrame:

@@ -128,3 +128,14 @@ def test_forecast_beats_previous_day(spark, sf001):
     mae = np.mean(np.abs(pred["predicted"].to_numpy() - np.array(actual)))
     assert mae <= np.mean(np.abs(np.array(naive) - np.array(actual)))
     assert (pred["predicted"] >= 0).all()
+
+
+def test_components_of_a_long_chain_need_few_rounds(spark):
+    from airtally.operators.graph import connected_components
+
+    # A made-up path n0000 - n0001 - ... - n1999: its diameter is 1999 links.
+    names = [f"n{i:04d}" for i in range(2000)]
+    links = spark.createDataFrame(list(zip(names[1:], names[:-1])), "hub string, name string")
+    labels = connected_components(links, max_rounds=40)
+    got = labels.groupBy("label").count().collect()
+    assert [(r["label"], r["count"]) for r in got] == [("n0000", 2000)]
