@@ -93,7 +93,7 @@ def conform(df: DataFrame, record: Sequence[tuple[str, str]]) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
-# The play record as the project binds it: (name, type) pairs.
+# The play record that jobs bind plays to: (name, type) pairs.
 PLAY_RECORD = [
     ("timestamp", "timestamp"),
     ("humanDate", "bigint"),

@@ -1,6 +1,6 @@
 """Publishing a changelog to a topic: a Kafka topic, or a folder of Parquet messages.
 
-The folder form keeps Kafka's contract: messages carry the envelope columns, a key's
+The folder form keeps Kafka's guarantees: messages carry the envelope columns, a key's
 messages always go to the same partition (hash of the key), and offsets within a
 partition are dense and rise with every micro-batch. Each micro-batch writes
 ``data/batch_id=N`` and the next free offset per partition to
