@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators import broadcast_if_small
 from airtally.operators.sequence import previous_values
 
 log = logging.getLogger(__name__)
@@ -53,10 +54,10 @@ def messages_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Messages at or after their partition's start; partitions without a start are
     read from their first message.
 
-    ``starts`` has one row per topic partition, so it is broadcast; its size follows
-    the partition count of the topic, never the message count.
+    ``starts`` has one row per topic partition, so it is broadcast after a size check;
+    its size follows the partition count of the topic, never the message count.
     """
-    joined = messages.join(F.broadcast(starts), on=TP, how="left")
+    joined = messages.join(broadcast_if_small(starts), on=TP, how="left")
     return joined.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).drop("start")
 
 
@@ -115,9 +116,10 @@ def consumer_lag(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     ).distinct()
     base = pairs.join(committed, on=CTP, how="left").join(known, on=TP, how="left")
     # Messages above the stored position, counted per partition; the position table has
-    # one row per consumer and partition and is broadcast to the message scan.
+    # one row per consumer and partition and is broadcast, after a size check, to the
+    # message scan.
     behind = messages.select(*TP, "offset").join(
-        F.broadcast(base.select(*CTP, "committed")), on=TP
+        broadcast_if_small(base.select(*CTP, "committed")), on=TP
     ).where(F.col("committed").isNull() | (F.col("offset") > F.col("committed")))
     lag = behind.groupBy(*CTP).agg(F.count(F.lit(1)).alias("lag"))
     return base.join(lag, on=CTP, how="left").select(
