@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airtally.operators import airplay, counts, forecast, graph, messages, offsets, quality, serving, sketches
-from airtally.schemas import DEFAULT_ARTIST, DEFAULT_CONSUMER, DEFAULT_TOPIC, PLAY_COLUMNS
+from airtally.schemas import DEFAULT_ARTIST, DEFAULT_CONSUMER, DEFAULT_TOPIC, PLAY_COLUMNS, PLAY_SCHEMA
 from airtally.settings import run_folder, table_path
 from airtally.sources import read_ledger, read_plays, read_serving, read_topic
 
@@ -163,14 +164,19 @@ def next_day_plays_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_plays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split plays into a clean table and a quarantine table with the failed check.
 
-    Returns every row with ``reason`` (null when clean), read back from both tables.
+    One scan writes both: ``table=clean`` holds clean rows, ``table=quarantine`` the
+    others with ``reason``. Returns every row with ``reason`` (null when clean), read
+    back from both tables.
     """
     out = out_dir or run_folder(spark, "validate_plays")
     checked = quality.play_check_reason(_plays(spark, data_dir))
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/clean")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(f"{out}/quarantine"))
+    target = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("table", target).write.mode("overwrite").partitionBy("table").parquet(out)
+    # Clean files have no reason column; it reads back as null there.
+    both = T.StructType(
+        [*PLAY_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("table", T.StringType())]
+    )
+    return spark.read.schema(both).parquet(out).drop("table")
 
 
 def dedupe_plays(spark: SparkSession, data_dir: str) -> DataFrame:
