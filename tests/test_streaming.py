@@ -3,6 +3,7 @@ agreement with the batch computations."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from airtally.operators import messages, offsets, serving
@@ -143,3 +144,29 @@ def test_console_preview_modes(spark, odd, tmp_path):
     q = consumers.start_console_preview(plays, "append", str(tmp_path / "append"), rows=3)
     q.awaitTermination(600)
     assert q.exception() is None
+
+
+class _FailAfterData(consumers.UpsertBatch):
+    """An upsert writer that stops between the data and the offset writes."""
+
+    def write_offsets(self, batch, batch_id):
+        raise RuntimeError("stopped between the data and the offsets")
+
+
+def test_failure_between_data_and_offsets_recovers(spark, odd, tmp_path):
+    src = f"{odd}/changelog_messages.parquet"
+    folders = (str(tmp_path / "serving"), str(tmp_path / "ledger"))
+    cp = str(tmp_path / "cp")
+    q = (stream_topic(spark, src, topic="airplay-counts").writeStream.option("checkpointLocation", cp)
+         .foreachBatch(_FailAfterData(*folders, "c")).trigger(availableNow=True).start())
+    with pytest.raises(Exception, match="between the data and the offsets"):
+        q.awaitTermination(600)
+    q = consumers.start_upsert_consumer(stream_topic(spark, src, topic="airplay-counts"), *folders, cp, "c")
+    q.awaitTermination(600)
+    assert q.exception() is None
+    table = serving.current_counts(read_serving(spark, folders[0]))
+    assert_same_rows(spark_rows(table), spark_rows(batch.rebuild_serving_from_topic(spark, odd)), "recovered")
+    from airtally.sources import read_ledger
+
+    stored = offsets.stored_offsets(read_ledger(spark, folders[1])).drop("consumer")
+    assert_same_rows(spark_rows(stored), spark_rows(batch.max_offsets_per_partition(spark, odd)), "offsets")
