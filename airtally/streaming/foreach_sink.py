@@ -4,13 +4,15 @@ Each task opens one file per (partition, epoch) in the table folder and writes e
 row as one JSON line with a version taken from its message position, so values travel
 as data (quotes, apostrophes and accents need no escaping rules of a query language)
 and a key's current value is its row with the highest version. A retried task
-rewrites its own file. The folder must be on storage every executor can write to.
+rewrites its own file. The folder is opened through Arrow's file systems, so a local
+path or a shared-storage URI (``hdfs://``, ``s3://``) both work.
 """
 
 from __future__ import annotations
 
 import json
-import os
+
+from pyarrow import fs as pafs
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +34,9 @@ class KeyedRowWriter:
         self._out = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._out = open(f"{self.folder}/part-{epoch_id:08d}-{partition_id:05d}.jsonl", "w", encoding="utf-8")
+        filesystem, base = pafs.FileSystem.from_uri(self.folder)
+        filesystem.create_dir(base, recursive=True)
+        self._out = filesystem.open_output_stream(f"{base}/part-{epoch_id:08d}-{partition_id:05d}.jsonl")
         return True
 
     def process(self, row) -> None:
@@ -45,7 +48,7 @@ class KeyedRowWriter:
             "version": row["version"],
             "written_at": row["written_at"],
         }
-        self._out.write(json.dumps(record, ensure_ascii=False) + "\n")
+        self._out.write((json.dumps(record, ensure_ascii=False) + "\n").encode("utf-8"))
 
     def close(self, error) -> None:
         if self._out is not None:
