@@ -164,3 +164,14 @@ SELECT radio, title, artist,
 FROM serving_counts WHERE written_at <= TIMESTAMPTZ '2025-03-12 00:00:00+00'
 GROUP BY radio, title, artist
 """
+
+SERVING_VS_PLAYS_RECONCILIATION_SQL = """
+WITH b AS (SELECT radio, title, artist, count(*) AS batch_count FROM plays
+           WHERE artist = 'Juno Marrow' AND radio IS NOT NULL AND title IS NOT NULL GROUP BY ALL),
+     s AS (SELECT radio, title, artist,
+                  arg_max("count", [version, epoch_us(written_at), "count"]) AS serving_count
+           FROM serving_counts WHERE artist = 'Juno Marrow' GROUP BY ALL)
+SELECT radio, title, artist, serving_count, batch_count
+FROM s FULL OUTER JOIN b USING (radio, title, artist)
+WHERE serving_count IS DISTINCT FROM batch_count
+"""

@@ -114,3 +114,24 @@ def test_record_consumed_offsets(spark, sf001):
     mine = got.where(F.col("consumer") == "serving-upsert").where(F.col("topic") == "airplay-counts")
     maxes = batch.max_offsets_per_partition(spark, sf001)
     assert_same_rows(spark_rows(mine.drop("consumer")), spark_rows(maxes), "recorded")
+
+
+def test_conform_binds_by_name_and_widens(spark):
+    import pytest
+
+    from airtally.operators.counts import conform
+
+    df = spark.createDataFrame([(1, "x", 7)], "humanDate int, title string, extra int")
+    out = conform(df, [("title", "string"), ("humanDate", "bigint")])
+    assert dict(out.dtypes) == {"humanDate": "bigint", "title": "string", "extra": "int"}
+    with pytest.raises(ValueError, match="radio"):
+        conform(df, [("title", "string"), ("radio", "string")])
+    with pytest.raises(ValueError, match="title"):
+        conform(df.withColumn("title", F.lit(1.5)), [("title", "string")])
+
+
+def test_export_documents_format(spark):
+    s = _serving(spark, [("nova", 'Say "Hi"', "Drake", 3, 2, 0), ("nova", 'Say "Hi"', "Drake", 1, 1, 0)])
+    doc = serving.serving_documents(s).first()
+    assert doc["doc_id"] == "nova\u001fSay \"Hi\"\u001fDrake"
+    assert doc["doc"] == '{"radio":"nova","title":"Say \\"Hi\\"","artist":"Drake","count":3,"version":2}'
