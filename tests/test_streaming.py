@@ -170,3 +170,31 @@ def test_failure_between_data_and_offsets_recovers(spark, odd, tmp_path):
 
     stored = offsets.stored_offsets(read_ledger(spark, folders[1])).drop("consumer")
     assert_same_rows(spark_rows(stored), spark_rows(batch.max_offsets_per_partition(spark, odd)), "offsets")
+
+
+def test_each_batch_publishes_cumulative_counts(spark, odd, tmp_path):
+    from airtally.functions.payload import decode
+
+    staged = str(tmp_path / "in")
+    _stage_in_parts(spark, odd, staged)
+    producer.start_producer(
+        spark, staged, str(tmp_path / "cp"), "Juno Marrow", topic_folder=str(tmp_path / "topic"),
+        max_files_per_trigger=1,
+    ).awaitTermination(600)
+    # Which input file each play came from, in the order the files were consumed.
+    files = sorted({r[0] for r in spark.read.parquet(staged).select(F.input_file_name()).distinct().collect()},
+                   key=lambda f: spark.read.parquet(f).select(F.col("_metadata.file_modification_time")).first()[0])
+    plays = read_plays(spark, staged).where(F.col("artist") == "Juno Marrow").withColumn("f", F.input_file_name())
+    published = decode(spark.read.parquet(str(tmp_path / "topic" / "data")), prefix="d_")
+    for batch_id, _ in enumerate(files):
+        upto = plays.where(F.col("f").isin(files[: batch_id + 1]))
+        totals = upto.groupBy("radio", "artist", "title").agg(F.count(F.lit(1)).alias("count"))
+        touched = plays.where(F.col("f") == files[batch_id]).select("radio", "artist", "title").distinct()
+        want = totals.alias("t").join(
+            touched.alias("k"),
+            F.col("t.radio").eqNullSafe(F.col("k.radio")) & F.col("t.artist").eqNullSafe(F.col("k.artist"))
+            & F.col("t.title").eqNullSafe(F.col("k.title")), "left_semi")
+        got = published.where(F.col("batch_id") == batch_id).select(
+            F.col("d_radio").alias("radio"), F.col("d_artist").alias("artist"), F.col("d_title").alias("title"),
+            F.col("d_count").alias("count"))
+        assert_same_rows(spark_rows(got), spark_rows(want), f"batch {batch_id}")
