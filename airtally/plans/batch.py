@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airtally.operators import airplay, counts, forecast, graph, messages, offsets, quality, serving, sketches
+from airtally.operators import (
+    airplay, counts, forecast, graph, lateness, messages, offsets, quality, serving, sketches,
+)
 from airtally.schemas import DEFAULT_ARTIST, DEFAULT_CONSUMER, DEFAULT_TOPIC, PLAY_COLUMNS, PLAY_SCHEMA
 from airtally.settings import run_folder, table_path
 from airtally.sources import read_ledger, read_plays, read_serving, read_topic
@@ -205,14 +207,12 @@ def partition_plays_by_radio_date(
     folders' rows into few tasks and splits a busy radio-day over several, so neither
     one hot folder nor many tiny files result.
     """
-    from airtally.sources.plays import read_plays as _read
-
     out = out_dir or run_folder(spark, "plays_by_radio_date")
     plays = _plays(spark, data_dir)
     plays.hint("rebalance", "radio", "humanDate").write.mode("overwrite").option(
         "maxRecordsPerFile", max_rows_per_file
     ).partitionBy("radio", "humanDate").parquet(out)
-    return _read(spark, out).select(*PLAY_COLUMNS)
+    return read_plays(spark, out).select(*PLAY_COLUMNS)
 
 
 # Changelog messages.
@@ -410,6 +410,4 @@ def consumer_restart_from_ledger(
 
 def late_play_report(spark: SparkSession, data_dir: str, delay_minutes: int = 10) -> DataFrame:
     """Plays arriving behind a watermark of ``delay_minutes``, per radio and day."""
-    from airtally.operators import lateness
-
     return lateness.late_play_report(_plays(spark, data_dir), delay_minutes)

@@ -17,7 +17,7 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.operators.serving import current_counts
+from airtally.operators.serving import current_counts, message_version
 from airtally.schemas import SERVING_SCHEMA
 
 
@@ -69,8 +69,6 @@ def keyed_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def rows_for_writer(valid: DataFrame, generation: int = 1) -> DataFrame:
     """Valid messages as rows for :class:`KeyedRowWriter`."""
-    from airtally.operators.serving import message_version
-
     return valid.select(
         "radio", "title", "artist", "count",
         message_version("offset", "partition", generation).alias("version"),
