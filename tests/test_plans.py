@@ -36,3 +36,11 @@ def test_name_folding_runs_after_aggregation(spark, sf001):
     assert "ArrowEvalPython" in text
     python_at = text.index("ArrowEvalPython")
     assert "HashAggregate" in text[python_at:]  # the aggregate feeding it sits below
+
+
+def test_command_line_lists_every_job():
+    from airtally.__main__ import jobs
+
+    names = set(jobs())
+    assert {"airplay_batch_report", "changelog_upsert_consumer", "late_play_report"} <= names
+    assert len(names) >= 77
