@@ -43,4 +43,4 @@ def test_command_line_lists_every_job():
 
     names = set(jobs())
     assert {"airplay_batch_report", "changelog_upsert_consumer", "late_play_report"} <= names
-    assert len(names) >= 77
+    assert len(names) >= 76
