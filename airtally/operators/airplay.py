@@ -425,3 +425,27 @@ WITH r AS (SELECT radio, artist, title, "timestamp" AS ts FROM plays
 SELECT d.radio, d.day, coalesce(new_on_radio, 0) AS new_on_radio, coalesce(new_overall, 0) AS new_overall
 FROM days d LEFT JOIN c USING (radio, day)
 """
+
+
+def busiest_artist_share(plays: DataFrame) -> DataFrame:
+    """Per radio and UTC day: the most played artist (ties to the smallest name) and its
+    share of the radio's plays that day (plays without an artist count in the total)."""
+    rows = _not_null(plays, "timestamp", "radio").select("radio", utc_date("timestamp").alias("day"), "artist")
+    per = rows.groupBy("radio", "day", "artist").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.when(F.col("artist").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("artist"))))
+    return per.groupBy("radio", "day").agg(best.alias("b"), F.sum("n").alias("plays")).select(
+        "radio", "day", F.col("b.artist").alias("artist"), (-F.col("b.neg")).alias("artist_plays"), "plays",
+        (-F.col("b.neg") / F.col("plays")).cast("double").alias("share"),
+    )
+
+
+BUSIEST_ARTIST_SHARE_TREND_SQL = """
+WITH per AS (SELECT radio, CAST(timezone('UTC', "timestamp") AS DATE) AS day, artist, count(*) AS n
+             FROM plays WHERE "timestamp" IS NOT NULL AND radio IS NOT NULL GROUP BY ALL),
+     tot AS (SELECT radio, day, sum(n) AS plays FROM per GROUP BY ALL),
+     best AS (SELECT radio, day, artist, n AS artist_plays FROM per WHERE artist IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY radio, day ORDER BY n DESC, artist) = 1)
+SELECT t.radio, t.day, b.artist, b.artist_plays, CAST(t.plays AS BIGINT) AS plays,
+       CAST(b.artist_plays AS DOUBLE) / t.plays AS share
+FROM tot t LEFT JOIN best b USING (radio, day)
+"""

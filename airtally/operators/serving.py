@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.timeparts import utc_date
 from airtally.operators.sequence import previous_values
 from airtally.schemas import SERVING_KEY
 
@@ -175,3 +176,25 @@ SELECT radio, title, artist, serving_count, batch_count
 FROM s FULL OUTER JOIN b USING (radio, title, artist)
 WHERE serving_count IS DISTINCT FROM batch_count
 """
+
+
+def table_growth(serving: DataFrame) -> DataFrame:
+    """Per UTC day of writing: rows appended, keys first written, and the running totals
+    of rows and distinct keys, with ``amplification`` = rows / keys so far; when it grows
+    large, compacting the table pays off. One row per day, so the running totals are a
+    window over a table whose size follows the number of days."""
+    appended = serving.groupBy(utc_date("written_at").alias("day")).agg(F.count(F.lit(1)).alias("appended"))
+    first = serving.groupBy(*SERVING_KEY).agg(F.min("written_at").alias("first")).groupBy(
+        utc_date("first").alias("day")
+    ).agg(F.count(F.lit(1)).alias("new_keys"))
+    days = appended.join(first, on="day", how="full_outer").select(
+        "day",
+        F.coalesce("appended", F.lit(0)).cast("bigint").alias("appended"),
+        F.coalesce("new_keys", F.lit(0)).cast("bigint").alias("new_keys"),
+    )
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "day", "appended", "new_keys",
+        F.sum("appended").over(upto).alias("rows_so_far"),
+        F.sum("new_keys").over(upto).alias("keys_so_far"),
+    ).withColumn("amplification", (F.col("rows_so_far") / F.col("keys_so_far")).cast("double"))

@@ -411,3 +411,13 @@ def consumer_restart_from_ledger(
 def late_play_report(spark: SparkSession, data_dir: str, delay_minutes: int = 10) -> DataFrame:
     """Plays arriving behind a watermark of ``delay_minutes``, per radio and day."""
     return lateness.late_play_report(_plays(spark, data_dir), delay_minutes)
+
+
+def serving_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily growth of the append-only serving table against its distinct keys."""
+    return serving.table_growth(_serving(spark, data_dir))
+
+
+def busiest_artist_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per radio and day, the busiest artist and its share of the radio's airplay."""
+    return airplay.busiest_artist_share(_plays(spark, data_dir))

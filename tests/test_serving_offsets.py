@@ -135,3 +135,26 @@ def test_export_documents_format(spark):
     doc = serving.serving_documents(s).first()
     assert doc["doc_id"] == "nova\u001fSay \"Hi\"\u001fDrake"
     assert doc["doc"] == '{"radio":"nova","title":"Say \\"Hi\\"","artist":"Drake","count":3,"version":2}'
+
+
+def test_serving_table_growth(spark, odd):
+    import pandas as pd
+
+    from tests import brute
+
+    s = brute.load(odd, "serving_counts")
+    s["day"] = s["written_at"].dt.tz_convert("UTC").dt.date
+    first = s.groupby(["radio", "title", "artist"])["day"].min().value_counts()
+    appended = s["day"].value_counts()
+    days = sorted(set(first.index) | set(appended.index))
+    rows = keys = 0
+    want = []
+    for d in days:
+        a, k = int(appended.get(d, 0)), int(first.get(d, 0))
+        rows, keys = rows + a, keys + k
+        want.append((d, a, k, rows, keys, rows / keys))
+    want = pd.DataFrame(want, columns=["day", "appended", "new_keys", "rows_so_far", "keys_so_far", "amplification"])
+    got = batch.serving_table_growth(spark, odd)
+    from tests.brute import frame_rows
+
+    assert_same_rows(spark_rows(got), frame_rows(want, got.columns), "growth")
