@@ -262,3 +262,24 @@ SELECT * FROM (
   FROM d a)
 WHERE prior_max > "offset"
 """
+
+
+def catch_up_estimate(ledger: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per consumer and topic: archived messages not yet consumed, the consumption rate
+    seen in the ledger (offsets advanced per hour between a partition's first and last
+    stored row, summed over partitions) and the hours to catch up at that rate (null
+    when the ledger shows no progress)."""
+    lag = consumer_lag(ledger, messages).groupBy("consumer", "topic").agg(
+        F.sum("lag").cast("bigint").alias("behind")
+    )
+    span = ledger.groupBy(*CTP).agg(
+        (F.max("offset") - F.min("offset")).alias("advanced"),
+        ((F.unix_micros(F.max("committed_at")) - F.unix_micros(F.min("committed_at"))) / 3.6e9).alias("hours"),
+    )
+    rate = span.groupBy("consumer", "topic").agg(
+        F.sum(F.when(F.col("hours") > 0, F.col("advanced") / F.col("hours"))).alias("per_hour")
+    )
+    return lag.join(rate, on=["consumer", "topic"], how="left").select(
+        "consumer", "topic", "behind", "per_hour",
+        F.when(F.col("per_hour") > 0, F.col("behind") / F.col("per_hour")).alias("hours_to_catch_up"),
+    )

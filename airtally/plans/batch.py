@@ -421,3 +421,8 @@ def serving_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_artist_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per radio and day, the busiest artist and its share of the radio's airplay."""
     return airplay.busiest_artist_share(_plays(spark, data_dir))
+
+
+def consumer_catch_up_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer and topic, messages behind, consumption rate and time to catch up."""
+    return offsets.catch_up_estimate(_ledger(spark, data_dir), _topic(spark, data_dir))

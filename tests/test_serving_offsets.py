@@ -158,3 +158,25 @@ def test_serving_table_growth(spark, odd):
     from tests.brute import frame_rows
 
     assert_same_rows(spark_rows(got), frame_rows(want, got.columns), "growth")
+
+
+def test_consumer_catch_up_estimate(spark, odd):
+    from tests import brute
+
+    ledger = brute.load(odd, "offset_ledger")
+    lag = {(r["consumer"], r["topic"]): 0 for r in batch.consumer_lag(spark, odd).collect()}
+    for r in batch.consumer_lag(spark, odd).collect():
+        lag[(r["consumer"], r["topic"])] += r["lag"]
+    rates: dict = {}
+    for (c, t, p), g in ledger.groupby(["consumer", "topic", "partition"]):
+        hours = (g["committed_at"].max() - g["committed_at"].min()).total_seconds() / 3600
+        if hours > 0:
+            rates[(c, t)] = rates.get((c, t), 0.0) + (g["offset"].max() - g["offset"].min()) / hours
+    got = {(r["consumer"], r["topic"]): r for r in batch.consumer_catch_up_estimate(spark, odd).collect()}
+    assert set(got) == set(lag)
+    for key, r in got.items():
+        assert r["behind"] == lag[key]
+        want = rates.get(key)
+        assert (r["per_hour"] is None) == (want is None)
+        if want is not None:
+            assert abs(r["per_hour"] - want) < 1e-6 * max(1.0, want)
