@@ -180,3 +180,26 @@ def test_consumer_catch_up_estimate(spark, odd):
         assert (r["per_hour"] is None) == (want is None)
         if want is not None:
             assert abs(r["per_hour"] - want) < 1e-6 * max(1.0, want)
+
+
+def test_missing_declared_column_reads_as_null(spark, tmp_path):
+    from airtally.sources import read_plays
+
+    folder = str(tmp_path / "plays")
+    spark.createDataFrame([("t", "a", "r")], "title string, artist string, radio string").write.parquet(folder)
+    row = read_plays(spark, folder).first()
+    assert row["allArtists"] is None and row["title"] == "t" and len(row) == 11
+
+
+def test_unreadable_ledger_is_an_error(spark, tmp_path):
+    import pytest
+
+    from airtally.sources import read_ledger
+
+    with pytest.raises(Exception):
+        read_ledger(spark, str(tmp_path / "no-such-ledger")).count()
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    (broken / "part-0.parquet").write_bytes(b"not parquet at all")
+    with pytest.raises(Exception):
+        read_ledger(spark, str(broken)).count()
