@@ -53,7 +53,7 @@ def features(daily: DataFrame) -> DataFrame:
 
 def next_day_forecast(plays: DataFrame, backtest_days: int = 7) -> DataFrame:
     """Forecast plays per (radio, artist) on the latest day from the days before it."""
-    daily = daily_plays(plays).persist()
+    daily = daily_plays(plays)
     last_day = daily.agg(F.max("day")).scalar()
     train = daily.where(F.col("day") < last_day)
     feats = features(train)
