@@ -102,5 +102,6 @@ def encode_counts(alias: str = "value") -> Column:
 
 
 def message_key(*fields: str) -> Column:
-    """Message key: the key fields as UTF-8 text joined by a vertical bar."""
-    return F.concat_ws("|", *[F.col(f) for f in fields]).cast("binary")
+    """Message key text: the key fields joined by a vertical bar, a null field as empty
+    text. Equal keys always land in the same topic partition."""
+    return F.concat_ws("|", *[F.coalesce(F.col(f), F.lit("")) for f in fields])

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from airtally.functions.payload import message_key
 from airtally.operators import broadcast_if_small
 from airtally.sources.topic import ENVELOPE_COLUMNS
 
 
 def keyed_messages(changes: DataFrame, key_fields: list[str], value: F.Column, partitions: int) -> DataFrame:
     """Messages for changed rows: key text, JSON value and the key's partition."""
-    key = F.concat_ws("|", *[F.coalesce(F.col(f), F.lit("")) for f in key_fields])
+    key = message_key(*key_fields)
     return changes.select(
         key.cast("binary").alias("key"),
         value.cast("binary").alias("value"),
