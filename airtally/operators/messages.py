@@ -176,3 +176,111 @@ def max_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
 
 
+
+
+# Reference results for DuckDB over a ``changelog_messages`` view, used by the tests.
+# ``decoded`` types each payload field with DuckDB's own JSON reader; ``valid`` keeps
+# the messages whose payload passes every check.
+VALID_MESSAGES_CTE = """
+WITH txt AS (SELECT *, try(decode(value)) AS j FROM changelog_messages),
+     typed AS (SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS is_obj,
+                      CASE WHEN json_valid(j) THEN json_type(j, '$.radio') END AS t_radio,
+                      CASE WHEN json_valid(j) THEN json_type(j, '$.artist') END AS t_artist,
+                      CASE WHEN json_valid(j) THEN json_type(j, '$.title') END AS t_title,
+                      CASE WHEN json_valid(j) THEN json_type(j, '$.count') END AS t_count
+               FROM txt),
+     decoded AS (SELECT *, CASE WHEN is_obj
+                      AND t_radio IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                      AND t_artist IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                      AND t_title IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                      AND t_count IN ('BIGINT', 'UBIGINT')
+                      THEN TRY_CAST(json_extract_string(j, '$.count') AS BIGINT) IS NOT NULL
+                      ELSE false END AS is_valid
+                 FROM typed),
+     valid AS (SELECT topic, "partition", "offset", "timestamp",
+                      json_extract_string(j, '$.title') AS title,
+                      json_extract_string(j, '$.artist') AS artist,
+                      json_extract_string(j, '$.radio') AS radio,
+                      CAST(json_extract_string(j, '$.count') AS BIGINT) AS "count"
+               FROM decoded WHERE is_valid)
+"""
+
+DROP_MALFORMED_MESSAGES_SQL = VALID_MESSAGES_CTE + "SELECT * FROM valid"
+
+FLATTEN_PAYLOAD_SQL = VALID_MESSAGES_CTE + 'SELECT title, artist, radio, "count" FROM valid'
+
+LATEST_COUNT_PER_KEY_SQL = VALID_MESSAGES_CTE + """
+SELECT radio, artist, title, arg_max("count", ["offset", "partition"]) AS "count",
+       arg_max("partition", ["offset", "partition"]) AS "partition", max("offset") AS "offset",
+       arg_max("timestamp", ["offset", "partition"]) AS "timestamp"
+FROM valid GROUP BY radio, artist, title
+"""
+
+KEY_TOTALS_FROM_CHANGELOG_SQL = VALID_MESSAGES_CTE + """
+SELECT radio, artist, title, max("count") AS total, count(*) AS messages FROM valid GROUP BY ALL
+"""
+
+ARTIST_TOTAL_LATEST_SQL = VALID_MESSAGES_CTE + """
+SELECT artist, CAST(sum(c) AS BIGINT) AS "count" FROM (
+  SELECT radio, artist, title, arg_max("count", ["offset", "partition"]) AS c FROM valid GROUP BY ALL)
+GROUP BY artist
+"""
+
+ARTIST_TOTALS_CONSUMER_SQL = VALID_MESSAGES_CTE + """
+SELECT artist, CAST(1 + sum("count") AS BIGINT) AS "count" FROM valid
+WHERE topic = 'airplay-counts' GROUP BY artist
+"""
+
+CHANGELOG_DELTAS_SQL = VALID_MESSAGES_CTE + """
+SELECT topic, "partition", "offset", radio, artist, title, "count",
+       CASE WHEN prior IS NULL THEN "count" ELSE greatest("count" - prior, 0) END AS delta
+FROM (SELECT *, max("count") OVER (PARTITION BY radio, artist, title
+                                   ORDER BY "timestamp", "partition", "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM valid)
+"""
+
+COUNT_REGRESSIONS_SQL = VALID_MESSAGES_CTE + """
+SELECT topic, "partition", "offset", radio, artist, title, "count", prior AS prior_max
+FROM (SELECT *, max("count") OVER (PARTITION BY radio, artist, title
+                                   ORDER BY "timestamp", "partition", "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM valid)
+WHERE "count" < prior
+"""
+
+MESSAGES_PER_HOUR_SQL = VALID_MESSAGES_CTE + """
+SELECT topic, "partition", time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) AS window_start,
+       count(*) AS messages, count(*) FILTER (WHERE NOT is_valid) AS malformed
+FROM decoded GROUP BY ALL
+"""
+
+REBUILD_SERVING_FROM_TOPIC_SQL = VALID_MESSAGES_CTE + """
+SELECT radio, title, artist, arg_max("count", ["offset", "partition"]) AS "count"
+FROM valid WHERE topic = 'airplay-counts' GROUP BY radio, title, artist
+"""
+
+SERVING_VS_TOPIC_RECONCILIATION_SQL = VALID_MESSAGES_CTE + """,
+     t AS (SELECT radio, title, artist, arg_max("count", ["offset", "partition"]) AS topic_count
+           FROM valid GROUP BY ALL),
+     s AS (SELECT radio, title, artist,
+                  arg_max("count", [version, epoch_us(written_at), "count"]) AS serving_count
+           FROM serving_counts GROUP BY ALL)
+SELECT radio, title, artist, serving_count, topic_count
+FROM s FULL OUTER JOIN t USING (radio, title, artist)
+WHERE serving_count IS DISTINCT FROM topic_count
+"""
+
+CHANGELOG_UPSERT_CONSUMER_SQL = VALID_MESSAGES_CTE + """,
+     starts AS (SELECT "partition", max("offset") + 1 AS start FROM offset_ledger
+                WHERE consumer = 'serving-upsert' AND topic = 'airplay-counts' GROUP BY ALL),
+     consumed AS (SELECT v.* FROM valid v LEFT JOIN starts s USING ("partition")
+                  WHERE v.topic = 'airplay-counts' AND (s.start IS NULL OR v."offset" >= s.start)),
+     newest AS (SELECT radio, title, artist, arg_max("count", ["offset", "partition"]) AS n
+                FROM consumed GROUP BY ALL),
+     cur AS (SELECT radio, title, artist,
+                    arg_max("count", [version, epoch_us(written_at), "count"]) AS c
+             FROM serving_counts GROUP BY ALL)
+SELECT radio, title, artist, coalesce(n, c) AS "count"
+FROM cur FULL OUTER JOIN newest USING (radio, title, artist)
+"""
