@@ -284,3 +284,52 @@ CHANGELOG_UPSERT_CONSUMER_SQL = VALID_MESSAGES_CTE + """,
 SELECT radio, title, artist, coalesce(n, c) AS "count"
 FROM cur FULL OUTER JOIN newest USING (radio, title, artist)
 """
+
+_FIELD_TYPES_OK = """
+       (t_radio IS NULL OR t_radio IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))
+   AND (t_artist IS NULL OR t_artist IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))
+   AND (t_title IS NULL OR t_title IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))
+   AND (t_count IS NULL OR t_count = 'NULL'
+        OR (t_count IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(j, '$.count') AS BIGINT) IS NOT NULL))
+"""
+
+QUARANTINE_MALFORMED_MESSAGES_SQL = VALID_MESSAGES_CTE + """
+SELECT topic, "partition", "offset", value,
+       CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+            WHEN j IS NULL OR NOT json_valid(j) THEN 'not_json'
+            WHEN NOT is_obj THEN 'not_object'
+            WHEN NOT (""" + _FIELD_TYPES_OK + """) THEN 'bad_type'
+            ELSE 'missing_field' END AS reason
+FROM decoded WHERE NOT is_valid
+"""
+
+DECODE_MESSAGES_SQL = VALID_MESSAGES_CTE + """
+SELECT topic, "partition", "offset", "timestamp",
+       CASE WHEN ok THEN json_extract_string(j, '$.title') END AS title,
+       CASE WHEN ok THEN json_extract_string(j, '$.artist') END AS artist,
+       CASE WHEN ok THEN json_extract_string(j, '$.radio') END AS radio,
+       CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.count') AS BIGINT) END AS "count",
+       ok AS parse_ok
+FROM (SELECT *, CASE WHEN is_obj THEN """ + _FIELD_TYPES_OK + """ ELSE false END AS ok FROM decoded)
+"""
+
+DEDUPE_REDELIVERED_MESSAGES_SQL = VALID_MESSAGES_CTE + """
+SELECT arg_min(topic, [epoch_us("timestamp"), "partition", "offset"]) AS topic,
+       arg_min("partition", [epoch_us("timestamp"), "partition", "offset"]) AS "partition",
+       arg_min("offset", [epoch_us("timestamp"), "partition", "offset"]) AS "offset",
+       min("timestamp") AS "timestamp", radio, artist, title, "count", count(*) AS copies
+FROM valid GROUP BY radio, artist, title, "count"
+"""
+
+TOPIC_PARTITION_PROFILE_SQL = VALID_MESSAGES_CTE + """,
+     stats AS (SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
+                      max("offset") AS last_offset, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+                      count("key") AS keyed, count(*) FILTER (WHERE NOT is_valid) AS malformed
+               FROM decoded GROUP BY ALL),
+     per AS (SELECT topic, "partition", artist, count(*) AS n FROM valid GROUP BY ALL),
+     best AS (SELECT topic, "partition", artist AS top_artist, n AS top_n FROM per
+              QUALIFY row_number() OVER (PARTITION BY topic, "partition" ORDER BY n DESC, artist) = 1),
+     tot AS (SELECT topic, "partition", sum(n) AS valid_n FROM per GROUP BY ALL)
+SELECT s.*, b.top_artist, CAST(b.top_n AS DOUBLE) / o.valid_n AS top_share
+FROM stats s LEFT JOIN best b USING (topic, "partition") LEFT JOIN tot o USING (topic, "partition")
+"""

@@ -283,3 +283,18 @@ def catch_up_estimate(ledger: DataFrame, messages: DataFrame) -> DataFrame:
         "consumer", "topic", "behind", "per_hour",
         F.when(F.col("per_hour") > 0, F.col("behind") / F.col("per_hour")).alias("hours_to_catch_up"),
     )
+
+RESUME_POSITIONS_SQL = """
+WITH stored AS (SELECT consumer, topic, "partition", max("offset") + 1 AS nxt FROM offset_ledger GROUP BY ALL),
+     ct AS (SELECT DISTINCT consumer, topic FROM stored),
+     known AS (SELECT DISTINCT topic, "partition" FROM changelog_messages),
+     unseen AS (SELECT ct.consumer, k.topic, k."partition", -2 AS nxt FROM ct JOIN known k USING (topic)
+                WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.consumer = ct.consumer AND s.topic = k.topic
+                                  AND s."partition" = k."partition")),
+     every AS (SELECT * FROM stored UNION ALL SELECT * FROM unseen),
+     per_topic AS (SELECT consumer, topic,
+                          '{' || string_agg('"' || "partition" || '":' || nxt, ',' ORDER BY "partition") || '}' AS m
+                   FROM every GROUP BY ALL)
+SELECT consumer, '{' || string_agg(to_json(topic) || ':' || m, ',' ORDER BY topic) || '}' AS starting_offsets
+FROM per_topic GROUP BY consumer
+"""
