@@ -28,20 +28,20 @@ def _ledger(spark, rows):
 
 def test_current_rows_rules(spark):
     s = _serving(spark, [
-        ("nova", "From Time", "Drake", 34, 1, 0),
-        ("nova", "From Time", "Drake", 30, 2, 1),   # a later version wins even when lower
-        ("nova", "Hype", "Drake", 2, 5, 0),
-        ("nova", "Hype", "Drake", 2, 5, 9),         # replayed row changes nothing
-        ("nova", "Hype", "Drake", 3, 5, 3),         # same version: latest written_at wins
+        ("north fm", "Paper Moons", "Mira Holt", 34, 1, 0),
+        ("north fm", "Paper Moons", "Mira Holt", 30, 2, 1),   # a later version wins even when lower
+        ("north fm", "Night Bus", "Mira Holt", 2, 5, 0),
+        ("north fm", "Night Bus", "Mira Holt", 2, 5, 9),         # replayed row changes nothing
+        ("north fm", "Night Bus", "Mira Holt", 3, 5, 3),         # same version: latest written_at wins
     ])
     got = {(r["title"], r["count"]) for r in serving.current_counts(s).collect()}
-    assert got == {("From Time", 30), ("Hype", 2)}
+    assert got == {("Paper Moons", 30), ("Night Bus", 2)}
 
 
 def test_upsert_is_replay_safe(spark):
-    s = _serving(spark, [("skyrock", "Hold On We’Re Going Home", "Drake", 35, 7, 0)])
+    s = _serving(spark, [("south fm", "Hold On We’Re Nearly There", "Mira Holt", 35, 7, 0)])
     newest = spark.createDataFrame(
-        [("skyrock", "Hold On We’Re Going Home", "Drake", 38, 171, 0)],
+        [("south fm", "Hold On We’Re Nearly There", "Mira Holt", 38, 171, 0)],
         "radio string, title string, artist string, count bigint, offset bigint, partition int",
     )
     once = s.unionByName(serving.upsert_rows(newest))
@@ -131,10 +131,10 @@ def test_conform_binds_by_name_and_widens(spark):
 
 
 def test_export_documents_format(spark):
-    s = _serving(spark, [("nova", 'Say "Hi"', "Drake", 3, 2, 0), ("nova", 'Say "Hi"', "Drake", 1, 1, 0)])
+    s = _serving(spark, [("north fm", 'Say "Hi"', "Mira Holt", 3, 2, 0), ("north fm", 'Say "Hi"', "Mira Holt", 1, 1, 0)])
     doc = serving.serving_documents(s).first()
-    assert doc["doc_id"] == "nova\u001fSay \"Hi\"\u001fDrake"
-    assert doc["doc"] == '{"radio":"nova","title":"Say \\"Hi\\"","artist":"Drake","count":3,"version":2}'
+    assert doc["doc_id"] == "north fm\u001fSay \"Hi\"\u001fMira Holt"
+    assert doc["doc"] == '{"radio":"north fm","title":"Say \\"Hi\\"","artist":"Mira Holt","count":3,"version":2}'
 
 
 def test_serving_table_growth(spark, odd):

@@ -97,8 +97,8 @@ def test_document_indexer_keeps_late_rows(spark, odd):
 
 def test_foreach_writer_keeps_values_as_data(spark, tmp_path):
     # Titles made up for the test: apostrophes, quotes, accents and a long title.
-    titles = ["We're Here", "We’re Here", 'Say "Hi"', "Café", "x" * 400]
-    rows = [("nova", "Drake", t, i + 1, i, 0) for i, t in enumerate(titles)] + [("nova", "Drake", titles[0], 9, 2, 1)]
+    titles = ["We're Home", "We’re Home", 'Say "Hi"', "Café", "x" * 400]
+    rows = [("north fm", "Mira Holt", t, i + 1, i, 0) for i, t in enumerate(titles)] + [("north fm", "Mira Holt", titles[0], 9, 2, 1)]
     valid = spark.createDataFrame(
         rows, "radio string, artist string, title string, count bigint, offset bigint, partition int"
     )
@@ -108,7 +108,7 @@ def test_foreach_writer_keeps_values_as_data(spark, tmp_path):
         w.process(r)
     w.close(None)
     got = {r["title"]: r["count"] for r in foreach_sink.keyed_table(spark, str(tmp_path / "t")).collect()}
-    assert got == {"We're Here": 9, "We’re Here": 2, 'Say "Hi"': 3, "Café": 4, "x" * 400: 5}
+    assert got == {"We're Home": 9, "We’re Home": 2, 'Say "Hi"': 3, "Café": 4, "x" * 400: 5}
 
 
 def test_foreach_row_upsert_equals_latest(spark, sf001):
