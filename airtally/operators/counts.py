@@ -126,3 +126,11 @@ FROM (SELECT radio, artist, title, count(*) AS "count" FROM plays
       WHERE artist = 'Juno Marrow' GROUP BY radio, artist, title)
 ORDER BY position LIMIT 20
 """
+
+END_TO_END_SERVING_COUNTS_SQL = """
+SELECT radio, title, artist, count(*) AS "count" FROM plays
+WHERE artist = 'Juno Marrow' AND radio IS NOT NULL AND title IS NOT NULL
+GROUP BY radio, title, artist
+"""
+
+DOCUMENT_INDEXER_SQL = "SELECT * FROM plays WHERE artist = 'Juno Marrow'"

@@ -333,3 +333,15 @@ TOPIC_PARTITION_PROFILE_SQL = VALID_MESSAGES_CTE + """,
 SELECT s.*, b.top_artist, CAST(b.top_n AS DOUBLE) / o.valid_n AS top_share
 FROM stats s LEFT JOIN best b USING (topic, "partition") LEFT JOIN tot o USING (topic, "partition")
 """
+
+UPSERT_SERVING_COUNTS_SQL = VALID_MESSAGES_CTE + """,
+     newest AS (SELECT radio, title, artist, arg_max("count", ["offset", "partition"]) AS n
+                FROM valid GROUP BY ALL),
+     cur AS (SELECT radio, title, artist,
+                    arg_max("count", [version, epoch_us(written_at), "count"]) AS c
+             FROM serving_counts GROUP BY ALL)
+SELECT radio, title, artist, coalesce(n, c) AS "count"
+FROM cur FULL OUTER JOIN newest USING (radio, title, artist)
+"""
+
+MESSAGE_PREVIEW_CONSUMER_SQL = DROP_MALFORMED_MESSAGES_SQL
