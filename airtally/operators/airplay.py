@@ -105,11 +105,6 @@ def distinct_titles_per_artist(plays: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_timed_songs(plays: DataFrame) -> DataFrame:
-    """Rows with timestamp, radio, artist and title, exact repeats once."""
-    return _not_null(plays, "timestamp", "radio", *SONG).distinct()
-
-
 def _with_previous_play(plays: DataFrame) -> DataFrame:
     """Distinct plays of each (radio, song) with the timestamp of the play before.
 
