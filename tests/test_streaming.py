@@ -198,3 +198,20 @@ def test_each_batch_publishes_cumulative_counts(spark, odd, tmp_path):
             F.col("d_radio").alias("radio"), F.col("d_artist").alias("artist"), F.col("d_title").alias("title"),
             F.col("d_count").alias("count"))
         assert_same_rows(spark_rows(got), spark_rows(want), f"batch {batch_id}")
+
+
+def test_topic_writer_carries_offsets_over_empty_batches(spark, tmp_path):
+    from airtally.functions.payload import encode_counts
+    from airtally.schemas import COUNT_KEY
+    from airtally.streaming.topic_sink import FolderTopicWriter
+
+    writer = FolderTopicWriter(str(tmp_path / "t"), "airplay-counts", 2, COUNT_KEY, encode_counts())
+    schema = "radio string, artist string, title string, count bigint"
+    # Made-up changes: two keys, then an empty batch, then one key again.
+    writer(spark.createDataFrame([("r1", "a", "x", 1), ("r2", "a", "y", 1)], schema), 0)
+    writer(spark.createDataFrame([], schema), 1)
+    writer(spark.createDataFrame([("r1", "a", "x", 2)], schema), 2)
+    topic = read_topic(spark, str(tmp_path / "t" / "data"))
+    per = {r["partition"]: sorted(r["o"]) for r in topic.groupBy("partition").agg(F.collect_list("offset").alias("o")).collect()}
+    assert all(offs == list(range(len(offs))) for offs in per.values())
+    assert sum(len(o) for o in per.values()) == 3
