@@ -3,7 +3,8 @@
     python -m airtally JOB DATA_DIR [--out FOLDER] [--show N] [--param NAME=VALUE ...]
 
 JOB is any job of ``airtally.plans.batch`` or ``airtally.plans.streams``. The result is
-written as Parquet to ``--out`` (overwriting it) or its first rows are printed.
+written as Parquet to ``--out`` (a folder that must not exist yet) or its first
+rows are printed.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"airtally {args.job}").getOrCreate()
     result = registry[args.job](spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

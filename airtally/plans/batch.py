@@ -173,7 +173,7 @@ def validate_plays(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or run_folder(spark, "validate_plays")
     checked = quality.play_check_reason(_plays(spark, data_dir))
     target = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("table", target).write.mode("overwrite").partitionBy("table").parquet(out)
+    checked.withColumn("table", target).write.mode("errorifexists").partitionBy("table").parquet(out)
     # Clean files have no reason column; it reads back as null there.
     both = T.StructType(
         [*PLAY_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("table", T.StringType())]
@@ -200,8 +200,9 @@ def play_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_plays_by_radio_date(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows_per_file: int = 5_000_000
 ) -> DataFrame:
-    """Store plays as Parquet folders by radio and humanDate, overwriting the target, and
-    read them back under the declared schema.
+    """Store plays as Parquet folders by radio and humanDate in a new target folder (an
+    existing one is refused, never appended to or deleted), and read them back under
+    the declared schema.
 
     The write is rebalanced by (radio, humanDate): adaptive execution merges small
     folders' rows into few tasks and splits a busy radio-day over several, so neither
@@ -209,7 +210,7 @@ def partition_plays_by_radio_date(
     """
     out = out_dir or run_folder(spark, "plays_by_radio_date")
     plays = _plays(spark, data_dir)
-    plays.hint("rebalance", "radio", "humanDate").write.mode("overwrite").option(
+    plays.hint("rebalance", "radio", "humanDate").write.mode("errorifexists").option(
         "maxRecordsPerFile", max_rows_per_file
     ).partitionBy("radio", "humanDate").parquet(out)
     return read_plays(spark, out).select(*PLAY_COLUMNS)
@@ -228,7 +229,7 @@ def drop_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write malformed messages with the reason to a quarantine table and return it."""
     out = out_dir or run_folder(spark, "quarantine_messages")
-    messages.malformed_messages(_topic(spark, data_dir)).write.mode("overwrite").parquet(out)
+    messages.malformed_messages(_topic(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -301,11 +302,12 @@ def serving_count_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_serving_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one JSON document per current key, keyed by ``doc_id`` so that a re-export
-    replaces documents, and return the documents written."""
+    """Write one JSON document per current key, keyed by ``doc_id`` so that a document
+    store upserting by id replaces documents on re-export, and return the documents
+    written (to a new folder)."""
     out = out_dir or run_folder(spark, "serving_documents")
     docs = serving.serving_documents(_serving(spark, data_dir))
-    docs.write.mode("overwrite").parquet(out)
+    docs.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -347,8 +349,8 @@ def rebuild_serving_from_topic(
     out = out_dir or run_folder(spark, "serving_rebuild")
     msgs = _topic(spark, data_dir).where(F.col("topic") == topic)
     newest = messages.latest_per_key(messages.valid_messages(msgs))
-    serving.upsert_rows(newest).write.mode("overwrite").parquet(f"{out}/table")
-    offsets.batch_offsets(msgs, consumer, 0).write.mode("overwrite").parquet(f"{out}/ledger")
+    serving.upsert_rows(newest).write.mode("errorifexists").parquet(f"{out}/table")
+    offsets.batch_offsets(msgs, consumer, 0).write.mode("errorifexists").parquet(f"{out}/ledger")
     return serving.current_counts(read_serving(spark, f"{out}/table"))
 
 
