@@ -1,4 +1,6 @@
-"""Serving table and offset ledger rules on small hand-made tables and stored data."""
+"""Serving table and offset ledger rules on small hand-made tables and stored data.
+
+The hand-made serving rows, ledgers and topics below are made up for the tests."""
 
 from __future__ import annotations
 
