@@ -205,3 +205,21 @@ def test_unreadable_ledger_is_an_error(spark, tmp_path):
     (broken / "part-0.parquet").write_bytes(b"not parquet at all")
     with pytest.raises(Exception):
         read_ledger(spark, str(broken)).count()
+
+
+def test_kafka_reader_options(spark):
+    from airtally.sources.topic import kafka_options
+
+    topic = spark.createDataFrame([("airplay-counts", 0, 5), ("airplay-counts", 1, 9)],
+                                  "topic string, partition int, offset bigint")
+    ledger = _ledger(spark, [("c", "airplay-counts", 0, 4, 0, 0)])
+    start = offsets.starting_offsets_text(ledger, topic, "c")
+    opts = kafka_options("broker:9092", "airplay-counts", start, max_offsets_per_trigger=1000)
+    assert opts == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "airplay-counts",
+        "startingOffsets": '{"airplay-counts":{"0":5,"1":-2}}',
+        "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": "1000",
+    }
+    assert "group.id" not in opts and "enable.auto.commit" not in opts
