@@ -54,3 +54,38 @@ def test_bucketed_neighbours_match_plain_order(spark, events, width):
         for i, (t, _) in enumerate(seq):
             assert prev[(g, t)] == (seq[i - 1][1] if i else None)
             assert before[(g, t)] == (max(v for _, v in seq[:i]) if i else None)
+
+
+PLAYS = st.lists(
+    st.tuples(st.sampled_from(["north fm", "south fm", None]), st.sampled_from(["Mira Holt", "mira holt", "Other", None]),
+              st.sampled_from(["Paper Moons", "Night Bus", None])),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(plays=PLAYS, cuts=st.lists(st.integers(min_value=0, max_value=40), max_size=3))
+def test_published_counts_do_not_depend_on_batching(spark, tmp_path_factory, plays, cuts):
+    import datetime as dt
+
+    from airtally.operators.counts import airplay_report
+    from airtally.plans.streams import published_counts
+    from airtally.schemas import PLAY_SCHEMA
+    from airtally.streaming.producer import start_producer
+    from tests.frames import spark_rows
+
+    base = tmp_path_factory.mktemp("split")
+    t0 = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    # Made-up plays, one minute apart, split into files at the drawn cut points.
+    rows = [(t0 + dt.timedelta(minutes=i), title, artist, radio, 20250303, 0, i % 60, artist, 2025, 3, 3)
+            for i, (radio, artist, title) in enumerate(plays)]
+    bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
+    for lo, hi in zip(bounds, bounds[1:]):
+        spark.createDataFrame(rows[lo:hi], PLAY_SCHEMA).coalesce(1).write.mode("append").parquet(str(base / "in"))
+    start_producer(spark, str(base / "in"), str(base / "cp"), "Mira Holt", topic_folder=str(base / "topic"),
+                   max_files_per_trigger=1).awaitTermination(300)
+    want = airplay_report(spark.createDataFrame(rows, PLAY_SCHEMA), "Mira Holt")
+    if want.count() == 0:
+        return
+    got = published_counts(spark, str(base / "topic")).select("radio", "artist", "title", "count")
+    assert spark_rows(got) == spark_rows(want)
