@@ -74,90 +74,112 @@ def encode_counts_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_per_radio_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, distinct songs and distinct artists per radio and UTC day."""
     return airplay.plays_per_radio_day(_plays(spark, data_dir))
 
 
 def hourly_plays_per_radio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per radio in one-hour windows, with the hot artist's share of them."""
     return airplay.hourly_plays_per_radio(_plays(spark, data_dir))
 
 
 def sliding_artist_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per artist in one-hour windows sliding every 15 minutes."""
     return airplay.sliding_artist_plays(_plays(spark, data_dir))
 
 
 def top_titles_per_radio(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most played songs of each radio, ranked without ties."""
     return airplay.top_titles_per_radio(_plays(spark, data_dir), k)
 
 
 def artist_share_per_radio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's share of its radio's plays."""
     return airplay.artist_share_per_radio(_plays(spark, data_dir))
 
 
 def credited_artist_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per credited name, as main artist and as featured artist."""
     return airplay.credited_artist_plays(_plays(spark, data_dir))
 
 
 def distinct_titles_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct titles, distinct radios and plays per artist."""
     return airplay.distinct_titles_per_artist(_plays(spark, data_dir))
 
 
 def rotation_gap_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and shortest, mean and longest gap between repeats per radio and song."""
     return airplay.rotation_gap_per_title(_plays(spark, data_dir))
 
 
 def back_to_back_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive plays of one song on a radio, marking exact double log entries."""
     return airplay.back_to_back_repeats(_plays(spark, data_dir))
 
 
 def first_play_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where each song was first aired, its last airing and radio reach."""
     return airplay.first_play_per_title(_plays(spark, data_dir))
 
 
 def daily_artist_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily chart of the twenty most played artists, dense-ranked."""
     return airplay.daily_artist_rank(_plays(spark, data_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per radio in each UTC hour of the day, one column per hour."""
     return airplay.hour_of_day_profile(_plays(spark, data_dir))
 
 
 def plays_rollup_radio_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per radio and day with radio subtotals and a grand total."""
     return airplay.plays_rollup_radio_day(_plays(spark, data_dir))
 
 
 def new_titles_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs first aired per radio and day, on that radio and overall."""
     return airplay.new_titles_per_day(_plays(spark, data_dir))
 
 
 def radio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared songs and Jaccard similarity for every pair of radios."""
     return airplay.radio_overlap(_plays(spark, data_dir))
 
 
 def radio_airtime_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Continuous on-air sessions per radio, split at gaps of ``gap_minutes``."""
     return airplay.airtime_sessions(_plays(spark, data_dir), gap_minutes)
 
 
 def approx_distinct_titles_per_radio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct songs (HLL) and exact plays per radio and day."""
     return sketches.approx_distinct_titles_per_radio(_plays(spark, data_dir))
 
 
 def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs holding at least one percent of all plays, with their plays."""
     return sketches.heavy_hitter_songs(_plays(spark, data_dir))
 
 
 def approx_rotation_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of repeat gaps per radio."""
     return sketches.approx_rotation_gap_quantiles(_plays(spark, data_dir))
 
 
 def song_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of songs over which song follows which on a radio."""
     return graph.song_transition_rank(_plays(spark, data_dir))
 
 
 def co_credit_artist_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists grouped by shared credits, with each group's smallest name and size."""
     return graph.co_credit_artist_groups(_plays(spark, data_dir))
 
 
 def next_day_plays_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast plays per radio and artist for the latest day from the days before."""
     return forecast.next_day_forecast(_plays(spark, data_dir))
 
 
@@ -182,18 +204,22 @@ def validate_plays(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def dedupe_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct play with the number of its copies."""
     return quality.dedupe_plays(_plays(spark, data_dir))
 
 
 def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist spellings that fold to the same name, with their plays."""
     return quality.artist_name_variants(_plays(spark, data_dir))
 
 
 def normalized_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per folded artist name with its usual spelling."""
     return quality.normalized_artist_counts(_plays(spark, data_dir))
 
 
 def play_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per radio: rows, nulls, repeated rows and artist spelling variants."""
     return quality.play_quality_report(_plays(spark, data_dir))
 
 
@@ -219,10 +245,12 @@ def partition_plays_by_radio_date(
 # Changelog messages.
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with its envelope, decoded fields and ``parse_ok``."""
     return messages.decode_messages(_topic(spark, data_dir))
 
 
 def drop_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose payload decodes completely, with their envelope."""
     return messages.valid_messages(_topic(spark, data_dir))
 
 
@@ -234,48 +262,59 @@ def quarantine_malformed_messages(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded fields of valid messages, without the envelope."""
     return messages.flatten_payload(_topic(spark, data_dir))
 
 
 def latest_count_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest valid count of every key, with the message it came from."""
     return messages.latest_per_key(_valid(spark, data_dir))
 
 
 def key_totals_from_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest count and number of valid messages per key."""
     return messages.key_totals(_valid(spark, data_dir))
 
 
 def artist_total_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist, the sum of the newest count of each of its keys."""
     return messages.artist_totals_latest(_valid(spark, data_dir))
 
 
 def changelog_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-message increments of the cumulative counts, per key."""
     return messages.changelog_deltas(_valid(spark, data_dir))
 
 
 def count_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages publishing a lower count than an earlier message of the key."""
     return messages.count_regressions(_valid(spark, data_dir))
 
 
 def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First delivery of every distinct payload, with its number of copies."""
     return messages.dedupe_redelivered(_valid(spark, data_dir))
 
 
 def messages_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and malformed messages per topic partition and UTC hour."""
     return messages.messages_per_hour(_topic(spark, data_dir))
 
 
 def topic_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, ranges, keyed and malformed messages and busiest artist per partition."""
     return messages.partition_profile(_topic(spark, data_dir))
 
 
 def max_offsets_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest offset per topic partition, every message counted."""
     return messages.max_offsets(_topic(spark, data_dir))
 
 
 # Serving table.
 
 def current_serving_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current count of every key of the serving table."""
     return serving.current_counts(_serving(spark, data_dir))
 
 
@@ -288,6 +327,7 @@ def compact_serving_table(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def serving_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: emptiness, current key count and first current row."""
     return serving.table_summary(_serving(spark, data_dir))
 
 
@@ -298,6 +338,7 @@ def serving_counts_as_of(spark: SparkSession, data_dir: str, at: str = "2025-03-
 
 
 def serving_count_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive versions of a key where the stored count fell."""
     return serving.count_resets(_serving(spark, data_dir))
 
 
@@ -312,12 +353,14 @@ def export_serving_documents(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def serving_vs_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose serving count differs from the newest topic count."""
     cur = serving.current_counts(_serving(spark, data_dir))
     topic = messages.latest_per_key(_valid(spark, data_dir)).select("radio", "title", "artist", "count")
     return serving.reconcile(cur, topic, "serving_count", "topic_count")
 
 
 def serving_vs_plays_reconciliation(spark: SparkSession, data_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """Keys of one artist whose serving count differs from a recount of plays."""
     kept = counts.keep_artist(_plays(spark, data_dir), artist).where(
         F.col("radio").isNotNull() & F.col("title").isNotNull()
     )
@@ -357,6 +400,7 @@ def rebuild_serving_from_topic(
 # Offset ledger.
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer, the start position text for a topic reader, from its ledger."""
     return offsets.resume_positions(_ledger(spark, data_dir), _topic(spark, data_dir))
 
 
@@ -368,14 +412,17 @@ def compact_offset_ledger(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived messages not yet consumed per consumer and topic partition."""
     return offsets.consumer_lag(_ledger(spark, data_dir), _topic(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing offset ranges inside each topic partition."""
     return offsets.offset_gaps(_topic(spark, data_dir))
 
 
 def ledger_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows that move a stored position backwards."""
     return offsets.ledger_replays(_ledger(spark, data_dir))
 
 
