@@ -39,6 +39,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or print its result."""
     registry = jobs()
     parser = argparse.ArgumentParser(prog="python -m airtally", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(registry))
