@@ -28,13 +28,20 @@ _COUNT_TYPES = ["VOID", "BIGINT"]
 _FIELDS_AS_VARIANTS = "struct<radio variant, artist variant, title variant, count variant>"
 
 
+# Most partitions one incoming split is spread over before parsing.
+SPREAD_FACTOR = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a bounded input that arrives in fewer splits than the cluster has cores
-    (a single large file) before per-row parsing; inputs of many files pass unchanged."""
+    (a single large file) before per-row parsing; inputs of many files pass unchanged.
+    Each split fans out to at most ``SPREAD_FACTOR`` partitions, so a small input on a
+    large cluster is not cut into thousands of tiny tasks."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    have = df.rdd.getNumPartitions()
+    return df.repartition(min(cores, have * SPREAD_FACTOR)) if have < cores else df
 
 
 def decode(df: DataFrame, value: str = "value", prefix: str = "") -> DataFrame:
