@@ -37,6 +37,16 @@ def approx_distinct_titles_per_radio(plays: DataFrame) -> DataFrame:
     )
 
 
+def merge_song_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
+    """Roll daily sketches up to any coarser grouping (a radio over a month, all radios
+    per day) without rereading plays: the union of HLL sketches estimates the distinct
+    songs of the union, and plays add up."""
+    return sketches.groupBy(*by).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("songs_sketch")).alias("approx_songs"),
+        F.sum("plays").cast("bigint").alias("plays"),
+    )
+
+
 def heavy_hitter_songs(plays: DataFrame, share: float = 0.01) -> DataFrame:
     """Songs holding at least ``share`` of all plays, with their play counts.
 

@@ -139,3 +139,16 @@ def test_components_of_a_long_chain_need_few_rounds(spark):
     labels = connected_components(links, max_rounds=40)
     got = labels.groupBy("label").count().collect()
     assert [(r["label"], r["count"]) for r in got] == [("n0000", 2000)]
+
+
+def test_daily_sketches_roll_up_per_radio(spark, sf001):
+    from airtally.operators.sketches import distinct_song_sketches, merge_song_sketches
+    from airtally.sources import read_plays
+
+    daily = distinct_song_sketches(read_plays(spark, f"{sf001}/plays.parquet"))
+    got = {r["radio"]: r for r in merge_song_sketches(daily, ["radio"]).collect()}
+    p = _keyed(brute.load(sf001, "plays"))
+    for radio, g in p.groupby("radio"):
+        true = len(set(zip(g["artist"], g["title"])))
+        assert abs(got[radio]["approx_songs"] - true) <= max(1, math.ceil(0.05 * true)), radio
+        assert got[radio]["plays"] == len(g)
