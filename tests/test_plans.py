@@ -44,3 +44,20 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"airplay_batch_report", "changelog_upsert_consumer", "late_play_report"} <= names
     assert len(names) >= 76
+
+
+def test_command_line_writes_a_result(spark, tiny, tmp_path):
+    import os
+    import pathlib
+    import subprocess
+    import sys
+
+    root = pathlib.Path(__file__).resolve().parents[1]
+    out = tmp_path / "offsets"
+    env = {**os.environ, "PYTHONPATH": f"{root}{os.pathsep}{os.environ.get('PYTHONPATH', '')}"}
+    done = subprocess.run(
+        [sys.executable, "-m", "airtally", "max_offsets_per_partition", tiny, "--out", str(out)],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert spark.read.parquet(str(out)).count() == batch.max_offsets_per_partition(spark, tiny).count()
