@@ -444,3 +444,23 @@ SELECT t.radio, t.day, b.artist, b.artist_plays, CAST(t.plays AS BIGINT) AS play
        CAST(b.artist_plays AS DOUBLE) / t.plays AS share
 FROM tot t LEFT JOIN best b USING (radio, day)
 """
+
+
+def artist_radio_reach(plays: DataFrame) -> DataFrame:
+    """Per artist and UTC week (starting Monday): how many radios aired it, and its plays,
+    to spot songs spreading across stations."""
+    rows = _not_null(plays, "timestamp", "artist")
+    day = utc_date("timestamp")
+    week = F.date_sub(day, F.weekday(day))
+    return rows.groupBy("artist", week.alias("week_start")).agg(
+        F.count_distinct("radio").alias("radios"), F.count(F.lit(1)).alias("plays")
+    )
+
+
+ARTIST_RADIO_REACH_TREND_SQL = """
+SELECT artist, d - CAST(isodow(d) - 1 AS INTEGER) AS week_start,
+       count(DISTINCT radio) AS radios, count(*) AS plays
+FROM (SELECT artist, radio, CAST(timezone('UTC', "timestamp") AS DATE) AS d FROM plays
+      WHERE "timestamp" IS NOT NULL AND artist IS NOT NULL)
+GROUP BY 1, 2
+"""

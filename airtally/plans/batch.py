@@ -475,3 +475,8 @@ def busiest_artist_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_catch_up_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consumer and topic, messages behind, consumption rate and time to catch up."""
     return offsets.catch_up_estimate(_ledger(spark, data_dir), _topic(spark, data_dir))
+
+
+def artist_radio_reach_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Radios reached and plays per artist and UTC week."""
+    return airplay.artist_radio_reach(_plays(spark, data_dir))
