@@ -38,15 +38,16 @@ _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not
 
 
 class WordIds(dict):
-    """Token ids (little-endian unsigned 32-bit) of words, each encoded once, when it is missing.
+    """Token ids of words, as arrays of type ``code``, each encoded once, when it is missing.
 
     Most words are letters with full stops or commas after them. With a tokenizer that lowers
     case and splits letters from marks, the letters are one unit of its model, so these words
     need no normalising and splitting; ``plain`` tells whether that holds for this tokenizer.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, code: str = "I") -> None:
         super().__init__()
+        self.code = code
         self.tokenizer = Tokenizer.from_str(definition)
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.plain = self.normalizer is not None and all(
@@ -61,26 +62,26 @@ class WordIds(dict):
             return self._whole(word)
         if not low.isascii():
             low = low.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return array("I", [t.id for t in self.model.tokenize(low)]).tobytes()
+        return array(self.code, [t.id for t in self.model.tokenize(low)]).tobytes()
 
     def _whole(self, word: str) -> bytes:
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         letters = text.rstrip(".,")
         if self.plain and letters.isalpha():
-            if len(letters) < len(text):
-                ids = self[letters.encode()] + self[text[len(letters) :].encode()]
-            elif word.isascii() and not text.islower():
-                ids = self[word.lower()]
-            else:
+            plain = letters.lower() if letters.isascii() else letters
+            if plain == text:
                 ids = self._letters(text)
+            elif len(letters) == len(text):
+                ids = self[plain.encode()]
+            else:
+                ids = self[plain.encode()] + self[text[len(letters) :].encode()]
         else:
             ids = self._whole(text)
-        if len(self) >= _CACHE_WORDS:
-            self.clear()
-        self[word] = ids
+        if len(self) < _CACHE_WORDS:  # frequent words come early
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -88,17 +89,23 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.encode().split()))
 
 
+def id_code(tokenizer_path: str) -> str:
+    """Array type that holds the tokenizer's ids: H (two bytes) if they all fit, else I (four)."""
+    return "H" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "I"
+
+
 def tokenized(texts: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id``, ``n`` and ``ids`` (little-endian unsigned 32-bit, with the end id)."""
+    """``doc_id``, ``n`` and ``ids`` of every text, with the end id, in the type of ``id_code``."""
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = texts.sparkSession.sparkContext.broadcast(file.read())
+    code = id_code(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = WordIds(definition.value), np.uint32(END_ID).tobytes()
+        known, end = WordIds(definition.value, code), array(code, [END_ID]).tobytes()
         for batch in steps(batches):
             ids = [known.encode(text) + end for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids)],
+                [batch.column("doc_id"), pa.array([len(x) // len(end) for x in ids], pa.int64()), pa.array(ids)],
                 names=["doc_id", "n", "ids"],
             )
 
@@ -114,14 +121,14 @@ def _terms(at: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return (both[first] >> np.uint64(32)).astype(np.int64), (both[first] & np.uint64(0xFFFFFFFF)).astype(np.int64), counts
 
 
-def document_frequencies(tokens: DataFrame) -> np.ndarray:
+def document_frequencies(tokens: DataFrame, code: str) -> np.ndarray:
     """In how many documents of ``tokens`` each id occurs; its length is the vocabulary's."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in steps(batches, "ids"):
             at, data = utf8(batch.column("ids"))
-            _, token, _ = _terms(at // 4, data.view(np.uint32))
+            _, token, _ = _terms(at // array(code).itemsize, data.view(code))
             own = np.bincount(token, minlength=len(total))
             own[: len(total)] += total
             total = own
@@ -219,9 +226,10 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, window: int = 2048)
     """
     spark = docs.sparkSession
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    code = id_code(path)
     tokens = Scratch(spark, "packing").store(tokenized(whole_texts(docs), path), "tokens")
     n_docs, n_tokens = tokens.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequency = document_frequencies(tokens)
+    frequency = document_frequencies(tokens, code)
     idf = spark.sparkContext.broadcast(np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5)).astype(np.float32))
     shards = 1 + n_tokens // SHARD_TOKENS
 
@@ -229,7 +237,7 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, window: int = 2048)
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")]).combine_chunks()
         number = shard.column("shard")[0].as_py()
         at, data = utf8(shard.column("ids").combine_chunks())
-        at, ids = at // 4, data.view(np.uint32)
+        at, ids = at // array(code).itemsize, data.view(code).astype("<u4")
         doc, start, length, sequence, offset = np.array(fill_windows(at, ids, idf.value, window), np.int64).T
         begin = at[doc] + start
         return pa.table({
