@@ -103,7 +103,7 @@ def set_picks(texts: DataFrame, size: int, runs: int) -> DataFrame:
 
 def follow_paths(sets: DataFrame, runs: int, scratch: Scratch) -> DataFrame:
     """``path``, ``doc_id`` and ``parts`` of all sets that end in a bucket with others. A bucket
-    that stays large after ``DEPTH`` picks is compared whole, in ``parts`` of bounded size."""
+    that more picks do not part is compared whole, in ``parts`` of bounded size."""
     at = sets.select("doc_id", F.explode("picks").alias("p")).select(
         "doc_id", "p.run", F.xxhash64("p.run", "p.token").alias("path")
     )
@@ -111,15 +111,25 @@ def follow_paths(sets: DataFrame, runs: int, scratch: Scratch) -> DataFrame:
     for level in range(1, DEPTH + 1):
         sizes = at.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         at = scratch.store(at.join(sizes, "path"), f"paths-{level}")
-        large = F.col("size") > BUCKET_SETS
-        done = at if level == DEPTH else at.where(~large)
+        large = at.where(F.col("size") > BUCKET_SETS)
+        small = at.where(F.col("size") <= BUCKET_SETS)
+        if level == DEPTH or large.isEmpty():
+            done, at = at, None
+        else:
+            following = F.expr(f"transform(filter(picks, p -> p.run = (run + {level * 5}) % {runs}), p -> p.token)")
+            large = large.join(sets.select("doc_id", "picks"), "doc_id").withColumn("next", following).drop("picks")
+            large = scratch.store(large, f"large-{level}")
+            # If most sets of a bucket go the same way again, they are alike and more picks
+            # would not part them.
+            ways = large.groupBy("path", "size", F.array_min("next").alias("way")).count()
+            alike = ways.where("way is not null and count > size / 3").select("path").distinct()
+            done = small.unionByName(large.join(alike, "path", "left_semi").drop("next"))
+            at = large.join(alike, "path", "left_anti").select("doc_id", "run", "path", F.explode("next").alias("token")).select(
+                "doc_id", "run", F.xxhash64("path", "token").alias("path")
+            ).distinct()
         leaves = done if leaves is None else leaves.unionByName(done)
-        if level == DEPTH or at.where(large).isEmpty():
+        if at is None:
             break
-        following = F.expr(f"filter(picks, p -> p.run = (run + {level * 5}) % {runs})")
-        at = at.where(large).join(sets.select("doc_id", "picks"), "doc_id").select(
-            "doc_id", "run", "path", F.explode(following).alias("p")
-        ).select("doc_id", "run", F.xxhash64("path", "p.token").alias("path")).distinct()
     return leaves.groupBy("path", "doc_id").agg(F.ceil(F.max("size") / BLOCK_SETS).cast("int").alias("parts"))
 
 
