@@ -53,15 +53,20 @@ def decode(df: DataFrame, value: str = "value", prefix: str = "") -> DataFrame:
     """
     df = spread(df)
     text = F.col(value).cast("string")
+    # Repeated fields must not make a message unreadable: the last one counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Parsers stop at the end of the first value. In an array, text after the value shows:
+    # it must be the only element of one array and the first of two in another.
+    alone = F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.concat(F.lit("["), text, F.lit("]")))
     # Invalid UTF-8 is not JSON text; try_parse_json gives null for anything unparsable.
-    parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+    parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), alone))
     # The parse sits in a one-element generator: a filter on any derived column is not
     # pushed below it, so the text is parsed once per message however many checks and
     # fields refer to the result.
     out = df.withColumn("__pt", text).select("*", F.explode(F.array(parsed)).alias("__pv"))
     out = out.select("*", F.explode(F.array(
         # Null unless the value is a JSON object; missing fields are null.
-        F.try_variant_get(F.col("__pv"), "$", _FIELDS_AS_VARIANTS)
+        F.when(F.try_variant_get(F.col("__pv"), "$[1]", "variant").isNull(), F.try_variant_get(F.col("__pv"), "$[0]", _FIELDS_AS_VARIANTS))
     )).alias("__pf"))
     kinds = [F.schema_of_variant(F.col("__pf")[f]).alias(f) for f in (*TEXT_FIELDS, "count")]
     out = out.select("*", F.explode(F.array(F.struct(*kinds))).alias("__pk"))

@@ -1,22 +1,2 @@
 """DataFrame-to-DataFrame operators. None collects data to the driver; each works on
 batch input and, where noted, on streaming input alike."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest small side broadcast to every task by the operators.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else as it is,
-    so the join falls back to a shuffle. The check reads at most ``max_rows + 1`` rows.
-
-    Used for tables whose size follows configuration (topic partitions, consumers),
-    which the check confirms before any task relies on it.
-    """
-    if df.isStreaming:
-        return df
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -78,10 +78,10 @@ def artist_share_per_radio(plays: DataFrame) -> DataFrame:
     per = plays.where(F.col("radio").isNotNull()).groupBy("radio", "artist").agg(
         F.count(F.lit(1)).alias("plays")
     )
-    total = F.sum("plays").over(Window.partitionBy("radio"))
-    return per.withColumn("share", (F.col("plays") / total).cast("double")).where(
-        F.col("artist").isNotNull()
-    ).select("radio", "artist", "plays", "share")
+    totals = per.groupBy("radio").agg(F.sum("plays").alias("total"))
+    return per.where(F.col("artist").isNotNull()).join(totals, "radio").select(
+        "radio", "artist", "plays", (F.col("plays") / F.col("total")).cast("double").alias("share")
+    )
 
 
 def credited_artist_plays(plays: DataFrame) -> DataFrame:
@@ -159,14 +159,14 @@ def rotation_gap_per_title(plays: DataFrame) -> DataFrame:
 def back_to_back_repeats(plays: DataFrame, bucket_seconds: int = 3_600) -> DataFrame:
     """Consecutive plays of one radio with the same artist and title.
 
-    Plays are ordered by timestamp, then artist, title, allArtists; ``exact_repeat``
+    Plays are ordered by timestamp, then artist, title, allArtists and the date parts; ``exact_repeat``
     tells a double log entry (all columns equal) from a real repeat.
     """
     rows = _not_null(plays, "timestamp", "radio")
     with_prev = previous_values(
         rows,
         by=["radio"],
-        order=["timestamp", "artist", "title", "allArtists"],
+        order=["timestamp", "artist", "title", "allArtists", "humanDate", "hour", "minute", "year", "month", "day"],
         carry=PLAY_COLUMNS,
         bucket=time_bucket("timestamp", bucket_seconds),
     )

@@ -62,11 +62,12 @@ def next_day_forecast(plays: DataFrame, backtest_days: int = 7) -> DataFrame:
         (F.col("target") < last_day) & (F.col("target") >= F.date_sub(last_day, backtest_days))
     ).join(train.withColumnRenamed("day", "target"), on=[*PAIR, "target"], how="left")
     actual = F.coalesce(F.col("n"), F.lit(0))
-    errors = past.agg(
+    errors = past.groupBy("target").agg(
         *[F.avg(F.abs(F.expr(e) - actual)).alias(name) for name, e in CANDIDATES.items()]
-    ).first()
-    scored = {name: errors[name] for name in CANDIDATES if errors[name] is not None}
-    best = min(scored, key=scored.get) if scored else "previous_day"
+    ).collect()
+    # Yesterday's plays stand unless another forecaster was at least as good on every day.
+    steady = [name for name in CANDIDATES if all(day[name] <= day["previous_day"] for day in errors)]
+    best = min(steady, key=lambda name: sum(day[name] for day in errors))
     target = feats.where(F.col("target") == last_day)
     return target.select(
         *PAIR, F.greatest(F.expr(CANDIDATES[best]).cast("double"), F.lit(0.0)).alias("predicted")

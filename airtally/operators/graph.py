@@ -48,7 +48,8 @@ def pagerank(
     """PageRank over weighted edges ``src_* -> dst_*`` of nodes keyed by (artist, title).
 
     Rank mass of nodes without out-edges is spread evenly over all nodes, so ranks sum
-    to 1. Stops when no rank changes by more than ``tolerance``.
+    to 1. Stops when no rank changes by more than ``tolerance``;
+    an error says so if ``max_iterations`` do not get there.
 
     Edge shares, nodes and every iteration's ranks are hash-partitioned alike by the
     song and checkpointed with that partitioning, so joining ranks to edges needs no
@@ -89,6 +90,8 @@ def pagerank(
         ranks = new.drop("old")
         if change is None or change <= tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iterations} iterations")
     return ranks.select(*SONG, "rank")
 
 
@@ -151,6 +154,8 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
         roots_only = edges.join(edges.select(F.col("hi").alias("lo")), on="lo", how="left_semi").limit(1).count() == 0
         if roots_only:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     labels = edges.groupBy(F.col("hi").alias("name")).agg(F.min("lo").alias("label"))
     return nodes.join(labels, on="name", how="left").select(
         "name", F.coalesce("label", "name").alias("label")

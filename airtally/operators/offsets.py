@@ -13,7 +13,6 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.operators import broadcast_if_small
 from airtally.operators.sequence import previous_values
 
 log = logging.getLogger(__name__)
@@ -57,7 +56,7 @@ def messages_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` has one row per topic partition, so it is broadcast after a size check;
     its size follows the partition count of the topic, never the message count.
     """
-    joined = messages.join(broadcast_if_small(starts), on=TP, how="left")
+    joined = messages.join(starts, on=TP, how="left")
     return joined.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).drop("start")
 
 
@@ -119,7 +118,7 @@ def consumer_lag(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     # one row per consumer and partition and is broadcast, after a size check, to the
     # message scan.
     behind = messages.select(*TP, "offset").join(
-        broadcast_if_small(base.select(*CTP, "committed")), on=TP
+        base.select(*CTP, "committed"), on=TP
     ).where(F.col("committed").isNull() | (F.col("offset") > F.col("committed")))
     lag = behind.groupBy(*CTP).agg(F.count(F.lit(1)).alias("lag"))
     return base.join(lag, on=CTP, how="left").select(

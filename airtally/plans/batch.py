@@ -47,9 +47,9 @@ def scan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_play_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays bound to the play record by name; fails naming a missing column."""
+    """Plays bound to the play record by name, other columns kept; fails naming a missing column."""
     raw = spark.read.parquet(table_path(data_dir, "plays"))
-    return counts.conform(raw, counts.PLAY_RECORD).select(*PLAY_COLUMNS)
+    return counts.conform(raw, counts.PLAY_RECORD)
 
 
 def airplay_batch_report(spark: SparkSession, data_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
@@ -322,7 +322,7 @@ def compact_serving_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write one current row per key to a new folder, leaving the source unchanged."""
     out = out_dir or run_folder(spark, "serving_compacted")
     current = serving.current_rows(_serving(spark, data_dir))
-    current.repartition("radio").write.mode("errorifexists").parquet(out)
+    current.hint("rebalance").write.mode("errorifexists").parquet(out)
     return read_serving(spark, out)
 
 

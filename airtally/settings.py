@@ -43,6 +43,24 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def _status(spark: SparkSession, path: str):
+    """File system and path object of ``path``, whichever store it names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), at
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in any store that Spark reads."""
+    store, at = _status(spark, path)
+    return store.exists(at) and store.getFileStatus(at).isFile()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a table was written to ``folder`` to its end."""
+    store, at = _status(spark, f"{folder}/_SUCCESS")
+    return store.exists(at)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.schemas import PLAY_SCHEMA
+from airtally.settings import is_file
 
 
 def read_plays(spark: SparkSession, path: str) -> DataFrame:
@@ -19,11 +18,11 @@ def read_plays(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PLAY_SCHEMA).parquet(path)
 
 
-def _stream_location(path: str) -> tuple[str, dict]:
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, dict]:
     """A file stream needs a folder; a single file is streamed through a name filter."""
     stripped = path.rstrip("/")
-    if stripped.endswith(".parquet") and not os.path.isdir(stripped):
-        folder, name = os.path.split(stripped)
+    if is_file(spark, stripped):
+        folder, _, name = stripped.rpartition("/")
         return folder, {"pathGlobFilter": name}
     return stripped, {}
 
@@ -35,7 +34,7 @@ def stream_plays(
 
     At most ``max_files_per_trigger`` files enter one micro-batch, oldest first.
     """
-    folder, extra = _stream_location(path)
+    folder, extra = _stream_location(spark, path)
     reader = (
         spark.readStream.schema(PLAY_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)

@@ -55,22 +55,21 @@ def stream_topic(
     topic: str | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Topic messages as a stream with the envelope columns.
 
     ``fmt="kafka"`` reads from a broker with ``options`` (see :func:`kafka_options`).
-    Otherwise new Parquet files of archived messages under ``path`` are new data.
+    Otherwise new Parquet files of archived messages under ``path`` are new data, at most
+    ``max_files_per_trigger`` of them in one micro-batch.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka")
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load().select(*ENVELOPE_COLUMNS)
-    folder, extra = _stream_location(path)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, extra = _stream_location(spark, path)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in {**extra, **(options or {})}.items():
         reader = reader.option(k, v)
     df = reader.parquet(folder).select(*ENVELOPE_COLUMNS)

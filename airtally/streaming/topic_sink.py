@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from airtally.functions.payload import message_key
-from airtally.operators import broadcast_if_small
 from airtally.sources.topic import ENVELOPE_COLUMNS
 
 
@@ -72,7 +71,7 @@ class FolderTopicWriter:
         base = self._next_offsets(spark, batch_id)
         # Partitions are few (the topic's partition count), so the base table is tiny.
         in_partition = Window.partitionBy("partition").orderBy("key", "value")
-        numbered = msgs.join(broadcast_if_small(base), on="partition", how="left").select(
+        numbered = msgs.join(base, on="partition", how="left").select(
             "key", "value", F.lit(self.topic).alias("topic"), "partition",
             (F.coalesce("next_offset", F.lit(0)) + F.row_number().over(in_partition) - 1).alias("offset"),
             F.current_timestamp().alias("timestamp"),

@@ -58,6 +58,10 @@ CASES = [
     ('{"radio":"r","artist":"a","title":"t"}', "missing_field"),
     ('{"Radio":"r","artist":"a","title":"t","count":1}', "missing_field"),
     ('{"radio":null,"artist":"a","title":"t","count":1}', "missing_field"),
+    ('{"radio":"r","artist":"a","title":"t","count":1} trailing', "not_json"),
+    ('{"radio":"r","artist":"a","title":"t","count":1},2', "not_json"),
+    ('{"radio":"r","artist":"a","title":"t","count":1}],[1', "not_json"),
+    ('{"radio":"r","artist":"a","title":"t","count":1,"x":1,"x":2}', None),
     ("", "empty"),
     (None, "empty"),
 ]

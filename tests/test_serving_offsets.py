@@ -30,26 +30,26 @@ def _ledger(spark, rows):
 
 def test_current_rows_rules(spark):
     s = _serving(spark, [
-        ("north fm", "Paper Moons", "Mira Holt", 34, 1, 0),
-        ("north fm", "Paper Moons", "Mira Holt", 30, 2, 1),   # a later version wins even when lower
-        ("north fm", "Night Bus", "Mira Holt", 2, 5, 0),
-        ("north fm", "Night Bus", "Mira Holt", 2, 5, 9),         # replayed row changes nothing
-        ("north fm", "Night Bus", "Mira Holt", 3, 5, 3),         # same version: latest written_at wins
+        ("coast 88", "Salt Garden", "Ines Tarr", 61, 3, 0),
+        ("coast 88", "Salt Garden", "Ines Tarr", 12, 4, 1),   # a later version wins even when lower
+        ("valley one", "Glass Harbour", "The Ferns", 7, 9, 0),
+        ("valley one", "Glass Harbour", "The Ferns", 7, 9, 9),         # replayed row changes nothing
+        ("valley one", "Glass Harbour", "The Ferns", 8, 9, 3),         # same version: latest written_at wins
     ])
     got = {(r["title"], r["count"]) for r in serving.current_counts(s).collect()}
-    assert got == {("Paper Moons", 30), ("Night Bus", 2)}
+    assert got == {("Salt Garden", 12), ("Glass Harbour", 7)}
 
 
 def test_upsert_is_replay_safe(spark):
-    s = _serving(spark, [("south fm", "Hold On We’Re Nearly There", "Mira Holt", 35, 7, 0)])
+    s = _serving(spark, [("hill radio", "L’Heure Bleue", "Duo Okapi", 4, 2, 0)])
     newest = spark.createDataFrame(
-        [("south fm", "Hold On We’Re Nearly There", "Mira Holt", 38, 171, 0)],
+        [("hill radio", "L’Heure Bleue", "Duo Okapi", 9, 5023, 0)],
         "radio string, title string, artist string, count bigint, offset bigint, partition int",
     )
     once = s.unionByName(serving.upsert_rows(newest))
     twice = once.unionByName(serving.upsert_rows(newest))
     assert spark_rows(serving.current_counts(once)) == spark_rows(serving.current_counts(twice))
-    assert serving.current_counts(twice).first()["count"] == 38
+    assert serving.current_counts(twice).first()["count"] == 9
 
 
 def test_summary_of_empty_table(spark):
@@ -77,20 +77,20 @@ def test_upsert_serving_counts_twice(spark, sf001, tmp_path):
 
 def test_resume_positions_cases(spark):
     topic = spark.createDataFrame(
-        [("test", 0, 5), ("test", 2, 1), ("test", 10, 1), ("test", 7, 1), ("other", 0, 0)],
+        [("spins", 1, 5), ("spins", 3, 1), ("spins", 12, 1), ("spins", 8, 1), ("jingles", 0, 0)],
         "topic string, partition int, offset bigint",
     )
     ledger = _ledger(spark, [
-        ("c", "test", 0, 171, 0, 0), ("c", "test", 0, 90, 1, 5),   # replayed lower offset later
-        ("c", "test", 10, 4, 0, 0), ("c", "test", 2, 9, 0, 0), ("c", "other", 0, 0, 0, 0),
-        ("d", "test", 0, 171, 0, 0),
+        ("c", "spins", 1, 640, 0, 0), ("c", "spins", 1, 600, 1, 5),   # replayed lower offset later
+        ("c", "spins", 12, 22, 0, 0), ("c", "spins", 3, 31, 0, 0), ("c", "jingles", 0, 0, 0, 0),
+        ("d", "spins", 1, 640, 0, 0),
     ])
     got = {r["consumer"]: r["starting_offsets"] for r in offsets.resume_positions(ledger, topic).collect()}
-    assert got["c"] == '{"other":{"0":1},"test":{"0":172,"2":10,"7":-2,"10":5}}'
-    assert got["d"] == '{"test":{"0":172,"2":-2,"7":-2,"10":-2}}'
+    assert got["c"] == '{"jingles":{"0":1},"spins":{"1":641,"3":32,"8":-2,"12":23}}'
+    assert got["d"] == '{"spins":{"1":641,"3":-2,"8":-2,"12":-2}}'
     assert offsets.starting_offsets_text(ledger, topic, "nobody") == "earliest"
-    starts = offsets.start_offsets(ledger, "d", "test", replay_last=True).collect()
-    assert [(r["partition"], r["start"]) for r in starts] == [(0, 171)]
+    starts = offsets.start_offsets(ledger, "d", "spins", replay_last=True).collect()
+    assert [(r["partition"], r["start"]) for r in starts] == [(1, 640)]
 
 
 def test_compacted_ledger_gives_same_positions(spark, sf001):
