@@ -181,7 +181,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array([*model.labels, UNKNOWN], object)
 
         def finish(ids: list, usable: list, scores: list, lettered: list, counts: list) -> pa.RecordBatch:
-            ids, usable, counts = np.concatenate(ids), np.concatenate(usable), np.concatenate(counts)
+            usable, counts = np.concatenate(usable), np.concatenate(counts)
             at = np.concatenate(([0], np.cumsum(counts)))
             total = np.zeros((len(counts), len(model.labels)))
             if at[-1] and model.labels:
@@ -194,14 +194,14 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best = np.where(usable, best, len(model.labels))
             score = np.clip(np.append(total, np.zeros((len(total), 1)), axis=1)[np.arange(len(best)), best], 0, 1)
             return pa.RecordBatch.from_arrays(
-                [pa.array(ids, from_pandas=True), pa.array(names[best], pa.string()), pa.array(score)],
+                [pa.concat_arrays(ids), pa.array(names[best], pa.string()), pa.array(score)],
                 names=["doc_id", "lang_pred", "score"],
             )
 
         waiting, size = ([], [], [], [], []), 0
         for batch in steps(batches):
             found = features(*utf8(batch.column("text")))
-            waiting[0].append(batch.column("doc_id").to_numpy(zero_copy_only=False))
+            waiting[0].append(batch.column("doc_id"))
             waiting[1].append(batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool))
             if found is not None:
                 waiting[2].append(found.scores(model.weights))
