@@ -61,6 +61,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return store.exists(at)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` unless it exists, so that a stream can read it before the first write."""
+    store, at = _status(spark, path)
+    store.mkdirs(at)
+    return path
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -32,7 +32,6 @@ def start_producer(
     artist: str,
     topic_folder: str | None = None,
     topic: str = DEFAULT_TOPIC,
-    partitions: int = 8,
     max_files_per_trigger: int = 1000,
     available_now: bool = True,
     kafka_options: dict[str, str] | None = None,
@@ -42,7 +41,7 @@ def start_producer(
     to the Kafka topic. The checkpoint holds progress and the counts."""
     counts = running_counts(stream_plays(spark, plays_path, max_files_per_trigger), artist)
     if kafka_options is not None:
-        out = keyed_messages(counts, COUNT_KEY, encode_counts(), partitions).drop("partition")
+        out = keyed_messages(counts, COUNT_KEY, encode_counts())
     else:
         out = counts
     writer = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -54,5 +53,5 @@ def start_producer(
         for k, v in kafka_options.items():
             writer = writer.option(k, v)
         return writer.format("kafka").option("topic", topic).start()
-    sink = FolderTopicWriter(topic_folder, topic, partitions, COUNT_KEY, encode_counts())
+    sink = FolderTopicWriter(topic_folder, topic, COUNT_KEY, encode_counts())
     return writer.foreachBatch(sink).start()

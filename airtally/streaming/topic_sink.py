@@ -1,84 +1,47 @@
-"""Publishing a changelog to a topic: a Kafka topic, or a folder of Parquet messages.
+"""Publishing a changelog: messages for a Kafka topic, or appended to a folder.
 
-The folder form keeps Kafka's guarantees: messages carry the envelope columns, a key's
-messages always go to the same partition (hash of the key), and offsets within a
-partition are dense and rise with every micro-batch. Each micro-batch writes
-``data/batch_id=N`` and the next free offset per partition to
-``_high_water/batch_id=N``; a retried batch overwrites both with identical content.
-A producer whose first batches had no input starts its marks at the first batch that
-writes any.
+Messages in a folder have the columns that a topic reader delivers. The number of the
+micro-batch that published a message is its position: a key has at most one message in
+each batch, so a higher position is always newer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from airtally.functions.payload import message_key
+from airtally.settings import is_complete
 from airtally.sources.topic import ENVELOPE_COLUMNS
 
 
-def keyed_messages(changes: DataFrame, key_fields: list[str], value: F.Column, partitions: int) -> DataFrame:
-    """Messages for changed rows: key text, JSON value and the key's partition."""
-    key = message_key(*key_fields)
-    return changes.select(
-        key.cast("binary").alias("key"),
-        value.cast("binary").alias("value"),
-        F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
-    )
-
-
-_MARKS = "partition int, next_offset bigint"
+def keyed_messages(changes: DataFrame, key_fields: list[str], value: F.Column) -> DataFrame:
+    """Messages for changed rows: key text and JSON value."""
+    return changes.select(message_key(*key_fields).cast("binary").alias("key"), value.cast("binary").alias("value"))
 
 
 class FolderTopicWriter:
-    """``foreachBatch`` writer appending one micro-batch of messages to a topic folder."""
+    """``foreachBatch`` writer appending one micro-batch of messages to a topic folder.
+
+    Each batch goes to ``data/batch_id=N``. A repeated batch that was already written to
+    its end is left alone, so that consumers do not see its messages twice.
+    """
 
-    def __init__(self, folder: str, topic: str, partitions: int, key_fields: list[str], value: F.Column):
+    def __init__(self, folder: str, topic: str, key_fields: list[str], value: F.Column):
         self.folder = folder.rstrip("/")
         self.topic = topic
-        self.partitions = partitions
         self.key_fields = key_fields
         self.value = value
 
-    def _next_offsets(self, spark, batch_id: int) -> DataFrame:
-        """Next free offset per partition, from the previous batch's marks.
-
-        Every batch writes the marks of all partitions it knows (carrying the others
-        forward), so only batch ``batch_id - 1`` is read, whatever the history length.
-        """
-        empty = spark.createDataFrame([], _MARKS)
-        if batch_id == 0:
-            return empty
-        try:
-            return spark.read.schema(_MARKS).parquet(f"{self.folder}/_high_water/batch_id={batch_id - 1}")
-        except AnalysisException:
-            if batch_id > 0 and not self._has_marks(spark):
-                return empty
-            raise
-
-    def _has_marks(self, spark) -> bool:
-        try:
-            spark.read.parquet(f"{self.folder}/_high_water").limit(1).collect()
-            return True
-        except AnalysisException:
-            return False
-
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        msgs = keyed_messages(changes, self.key_fields, self.value, self.partitions)
-        base = self._next_offsets(spark, batch_id)
-        # Partitions are few (the topic's partition count), so the base table is tiny.
-        in_partition = Window.partitionBy("partition").orderBy("key", "value")
-        numbered = msgs.join(base, on="partition", how="left").select(
-            "key", "value", F.lit(self.topic).alias("topic"), "partition",
-            (F.coalesce("next_offset", F.lit(0)) + F.row_number().over(in_partition) - 1).alias("offset"),
+        target = f"{self.folder}/data/batch_id={batch_id}"
+        if is_complete(changes.sparkSession, target):
+            return
+        keyed_messages(changes, self.key_fields, self.value).select(
+            "key", "value",
+            F.lit(self.topic).alias("topic"),
+            F.lit(0).alias("partition"),
+            F.lit(batch_id).cast("bigint").alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
-        ).select(*ENVELOPE_COLUMNS).persist()
-        numbered.write.mode("overwrite").parquet(f"{self.folder}/data/batch_id={batch_id}")
-        ends = numbered.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-        carried = base.join(ends, on="partition", how="left_anti").unionByName(ends)
-        carried.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/_high_water/batch_id={batch_id}")
-        numbered.unpersist()
+        ).select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(target)

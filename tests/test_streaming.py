@@ -35,10 +35,9 @@ def test_producer_split_into_batches(spark, odd, tmp_path):
     assert q.lastProgress["batchId"] >= 2
     got = streams.published_counts(spark, str(tmp_path / "topic")).select("radio", "artist", "title", "count")
     assert_same_rows(spark_rows(got), spark_rows(batch.airplay_batch_report(spark, odd)), "producer")
+    # A key has one message in a batch at most, so positions order its messages.
     topic = read_topic(spark, str(tmp_path / "topic" / "data"))
-    # Offsets are dense per partition across batches.
-    dense = topic.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect()
-    assert all(r[1] == 0 and r[3] == r[2] + 1 for r in dense)
+    assert topic.groupBy("key", "offset").count().where("count > 1").isEmpty()
 
 
 def test_end_to_end_matches_batch_counts(spark, odd, tmp_path):
@@ -200,18 +199,57 @@ def test_each_batch_publishes_cumulative_counts(spark, odd, tmp_path):
         assert_same_rows(spark_rows(got), spark_rows(want), f"batch {batch_id}")
 
 
-def test_topic_writer_carries_offsets_over_empty_batches(spark, tmp_path):
+def test_repeated_batch_is_published_once(spark, tmp_path):
     from airtally.functions.payload import encode_counts
     from airtally.schemas import COUNT_KEY
     from airtally.streaming.topic_sink import FolderTopicWriter
 
-    writer = FolderTopicWriter(str(tmp_path / "t"), "airplay-counts", 2, COUNT_KEY, encode_counts())
+    writer = FolderTopicWriter(str(tmp_path / "t"), "airplay-counts", COUNT_KEY, encode_counts())
     schema = "radio string, artist string, title string, count bigint"
-    # Made-up changes: two keys, then an empty batch, then one key again.
+    # Made-up changes: two keys, an empty batch, then one key again in a batch that is repeated.
     writer(spark.createDataFrame([("r1", "a", "x", 1), ("r2", "a", "y", 1)], schema), 0)
     writer(spark.createDataFrame([], schema), 1)
-    writer(spark.createDataFrame([("r1", "a", "x", 2)], schema), 2)
-    topic = read_topic(spark, str(tmp_path / "t" / "data"))
-    per = {r["partition"]: sorted(r["o"]) for r in topic.groupBy("partition").agg(F.collect_list("offset").alias("o")).collect()}
-    assert all(offs == list(range(len(offs))) for offs in per.values())
-    assert sum(len(o) for o in per.values()) == 3
+    last = spark.createDataFrame([("r1", "a", "x", 2)], schema)
+    writer(last, 2)
+    files = set(spark.read.parquet(str(tmp_path / "t" / "data")).inputFiles())
+    writer(last, 2)
+    topic = spark.read.parquet(str(tmp_path / "t" / "data"))
+    assert set(topic.inputFiles()) == files
+    assert sorted(r["offset"] for r in topic.collect()) == [0, 0, 2]
+
+
+def test_app_continues_where_it_stopped(spark, odd, tmp_path):
+    plays, home = str(tmp_path / "in"), str(tmp_path / "home")
+    stored = read_plays(spark, f"{odd}/plays.parquet")
+    for part in range(2):
+        stored.where(F.pmod(F.xxhash64(*PLAY_COLUMNS), F.lit(2)) == part).write.mode("append").parquet(plays)
+        streams.run_airplay_app(spark, plays, home)
+    before = {name: spark.read.parquet(f"{home}/{name}").count() for name in ("topic/data", "serving", "ledger", "totals")}
+    streams.run_airplay_app(spark, plays, home)
+    assert before == {name: spark.read.parquet(f"{home}/{name}").count() for name in before}
+    report = batch.airplay_batch_report(spark, odd)
+    keyed = F.col("radio").isNotNull() & F.col("title").isNotNull()
+    want = report.select("radio", "artist", "title", F.col("count").alias("documents"), F.when(keyed, F.col("count")).alias("count"))
+    assert_same_rows(spark_rows(streams.indexed_and_served(spark, home)), spark_rows(want), "app")
+
+
+def test_continuous_app_stops_all_queries_when_one_ends(spark, odd, tmp_path):
+    import threading
+    import time
+
+    home, ended = str(tmp_path / "home"), []
+
+    def run():
+        streams.run_airplay_app(spark, f"{odd}/plays.parquet", home, continuous=True)
+        ended.append(True)
+
+    app = threading.Thread(target=run, daemon=True)
+    app.start()
+    for _ in range(300):
+        if len(spark.streams.active) == 5:
+            break
+        time.sleep(0.2)
+    assert len(spark.streams.active) == 5
+    spark.streams.active[0].stop()
+    app.join(60)
+    assert ended and not spark.streams.active
