@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.sequence import previous_values
+from airtally.functions.timeparts import time_bucket
+from airtally.operators.sequence import previous_values, running_max
 
 log = logging.getLogger(__name__)
 
@@ -108,20 +109,13 @@ def starting_offsets_text(ledger: DataFrame, messages: DataFrame, consumer: str)
 def consumer_lag(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     """How many archived messages each consumer has not yet consumed, per partition."""
     committed = stored_offsets(ledger).withColumnRenamed("offset", "committed")
-    consumer_topics = ledger.select("consumer", "topic").distinct()
-    known = messages.groupBy(*TP).agg(F.max("offset").alias("latest"))
-    pairs = committed.select(*CTP).unionByName(
-        consumer_topics.join(known.select(*TP), on="topic").select(*CTP)
-    ).distinct()
-    base = pairs.join(committed, on=CTP, how="left").join(known, on=TP, how="left")
-    # Messages above the stored position, counted per partition; the position table has
-    # one row per consumer and partition and is broadcast, after a size check, to the
-    # message scan.
-    behind = messages.select(*TP, "offset").join(
-        base.select(*CTP, "committed"), on=TP
-    ).where(F.col("committed").isNull() | (F.col("offset") > F.col("committed")))
-    lag = behind.groupBy(*CTP).agg(F.count(F.lit(1)).alias("lag"))
-    return base.join(lag, on=CTP, how="left").select(
+    consumers = ledger.select("consumer", "topic").distinct()
+    behind = F.col("committed").isNull() | (F.col("offset") > F.col("committed"))
+    # One pass over the messages; both joined tables have a row per stored position at most.
+    archived = messages.select(*TP, "offset").join(consumers, on="topic").join(committed, on=CTP, how="left").groupBy(
+        *CTP
+    ).agg(F.max("offset").alias("latest"), F.count_if(behind).alias("lag"))
+    return committed.join(archived, on=CTP, how="full").select(
         *CTP, "committed", "latest", F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")
     )
 
@@ -142,18 +136,16 @@ def offset_gaps(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     )
 
 
-def ledger_replays(ledger: DataFrame) -> DataFrame:
+def ledger_replays(ledger: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Ledger rows that move a stored position backwards: some strictly earlier row of
     the same consumer and partition holds a strictly higher offset."""
-    rows = ledger.distinct()
-    t = F.unix_micros("committed_at")
-    earlier = (
-        Window.partitionBy(*CTP)
-        .orderBy(t)
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    marked = rows.withColumn("prior_max", F.max("offset").over(earlier))
-    return marked.where(F.col("prior_max") > F.col("offset")).select(
+    # One row per time, so that rows of equal time do not count as earlier.
+    highest = ledger.groupBy(*CTP, "committed_at").agg(F.max("offset").alias("highest"))
+    prior = running_max(
+        highest, by=CTP, order=["committed_at"], value=F.col("highest"),
+        bucket=time_bucket("committed_at", bucket_seconds), out="prior_max", include_current=False,
+    ).drop("highest")
+    return ledger.distinct().join(prior, on=[*CTP, "committed_at"]).where(F.col("prior_max") > F.col("offset")).select(
         *CTP, "offset", "batch_id", "committed_at", "prior_max"
     )
 
