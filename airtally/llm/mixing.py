@@ -90,6 +90,7 @@ def mix(
     items = scratch.store(docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), text_form(text).alias("domain"), name("lang"), name("source"),
         F.size(F.split(F.trim(text), WHITE_SPACE)).cast("long").alias("tokens"),
+        F.shiftright(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), 64 - _PARTS_BITS).alias("part"),
     ), "items")
     leaves = items.groupBy(*levels).agg(F.sum("tokens").cast("double").alias("available"))
     leaves = scratch.store(leaves.withColumn("capacity", F.col("available") * max_epochs), "leaves")
@@ -99,14 +100,15 @@ def mix(
     budgets = budgets.select(
         *levels, passes.cast("int").alias("passes"), (F.col("budget") - passes * F.col("available")).alias("rest")
     )
-    placed = items.join(budgets, levels).withColumn("order", F.xxhash64("doc_id", "passes", F.lit(seed)))
-    placed = placed.withColumn("part", F.shiftright("order", 64 - _PARTS_BITS))
-    sums = placed.groupBy(*levels, "part").agg(F.sum("tokens").alias("sum"))
-    earlier = Window.partitionBy(*levels).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select(*levels, "part", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy(*levels, "part").orderBy("order", "doc_id")
-    running = F.sum("tokens").over(within)
-    return placed.withColumn("running", running).join(sums, [*levels, "part"]).select(
+    # A source may hold a third of all documents, so they only meet by source and part. Each pass
+    # orders the parts, and the documents within them, anew.
+    order = lambda key: F.xxhash64(key, "passes", F.lit(seed))
+    sums = items.groupBy(*levels, "part").agg(F.sum("tokens").alias("sum")).join(budgets, levels)
+    earlier = Window.partitionBy(*levels).orderBy(order("part"), "part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.withColumn("before", F.coalesce(F.sum("sum").over(earlier), F.lit(0))).drop("sum")
+    within = Window.partitionBy(*levels, "part").orderBy(order("doc_id"), "doc_id")
+    placed = items.join(sums, [*levels, "part"]).withColumn("running", F.sum("tokens").over(within))
+    return placed.select(
         "doc_id", *levels, "tokens",
         (F.col("passes") + (F.col("before") + F.col("running") <= F.col("rest") + 1e-6).cast("int")).alias("epochs"),
     )
