@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.timeparts import utc_date
+from airtally.functions.timeparts import MICROS_PER_DAY, utc_date
+from airtally.settings import ensure_checkpoint_dir
 
 PAIR = ["radio", "artist"]
 
@@ -53,7 +54,12 @@ def features(daily: DataFrame) -> DataFrame:
 
 def next_day_forecast(plays: DataFrame, backtest_days: int = 7) -> DataFrame:
     """Forecast plays per (radio, artist) on the latest day from the days before it."""
-    daily = daily_plays(plays)
+    ensure_checkpoint_dir(plays.sparkSession)
+    known = plays.where(F.col("radio").isNotNull() & F.col("artist").isNotNull())
+    latest = known.agg(F.max(F.unix_micros("timestamp"))).first()[0] or 0
+    # The first back-tested day looks seven days back; the scan can skip what is older.
+    oldest = (latest // MICROS_PER_DAY - backtest_days - 7) * MICROS_PER_DAY
+    daily = daily_plays(known.where(F.col("timestamp") >= F.timestamp_micros(F.lit(oldest)))).checkpoint()
     last_day = daily.agg(F.max("day")).scalar()
     train = daily.where(F.col("day") < last_day)
     feats = features(train)

@@ -147,28 +147,29 @@ def messages_per_hour(messages: DataFrame) -> DataFrame:
 def partition_profile(messages: DataFrame) -> DataFrame:
     """Size, offset and time range, keyed and malformed messages, and the busiest artist
     with its share of valid messages, per topic partition."""
-    decoded = payload.decode(messages)
     tp = ["topic", "partition"]
-    stats = decoded.groupBy(*tp).agg(
-        F.count(F.lit(1)).alias("messages"),
+    artist = F.when(F.col("valid"), F.col("artist")).alias("artist")
+    per_artist = payload.decode(messages).groupBy(*tp, "valid", artist).agg(
+        F.count(F.lit(1)).alias("n"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.count("key").alias("keyed"),
-        F.count(F.when(~F.col("valid"), 1)).alias("malformed"),
     )
-    per_artist = decoded.where("valid").groupBy(*tp, "artist").agg(F.count(F.lit(1)).alias("n"))
-    top = per_artist.groupBy(*tp).agg(
-        # Most messages first, then the smallest name.
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("artist"))).alias("t"),
-        F.sum("n").alias("valid_n"),
-    ).select(
-        *tp,
-        F.col("t.artist").alias("top_artist"),
-        (-F.col("t.neg") / F.col("valid_n")).cast("double").alias("top_share"),
+    # Most messages first, then the smallest name.
+    top = F.min(F.when(F.col("valid"), F.struct((-F.col("n")).alias("neg"), F.col("artist"))))
+    return per_artist.groupBy(*tp).agg(
+        F.sum("n").alias("messages"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("keyed").alias("keyed"),
+        F.sum(F.when(F.col("valid"), 0).otherwise(F.col("n"))).alias("malformed"),
+        top["artist"].alias("top_artist"),
+        (-top["neg"] / F.sum(F.when(F.col("valid"), F.col("n")))).cast("double").alias("top_share"),
     )
-    return stats.join(top, on=tp, how="left")
 
 
 def max_offsets(messages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.names import fold_name
 from airtally.functions.timeparts import utc_date, utc_hour, utc_minute, utc_yyyymmdd
 from airtally.schemas import PLAY_COLUMNS
+from airtally.settings import ensure_checkpoint_dir
 
 
 def play_check_reason(plays: DataFrame) -> DataFrame:
@@ -51,9 +52,12 @@ def artist_spellings(plays: DataFrame) -> DataFrame:
     Plays are counted per spelling first, so the Python folding runs once per distinct
     spelling, never per play.
     """
-    per = plays.where(F.col("artist").isNotNull()).groupBy("artist").agg(
-        F.count(F.lit(1)).alias("plays")
-    )
+    return fold_spellings(plays.withColumn("plays", F.lit(1)))
+
+
+def fold_spellings(counts: DataFrame) -> DataFrame:
+    """Total ``plays`` per raw artist spelling of ``counts`` with its folded form."""
+    per = counts.where(F.col("artist").isNotNull()).groupBy("artist").agg(F.sum("plays").alias("plays"))
     return per.withColumn("norm_artist", fold_name(F.col("artist")))
 
 
@@ -84,32 +88,25 @@ def normalized_artist_counts(plays: DataFrame) -> DataFrame:
 def play_quality_report(plays: DataFrame) -> DataFrame:
     """Per radio: rows, null timestamps, titles and artists, repeated rows and rows whose
     artist is not the usual spelling of its folded name."""
-    copies = dedupe_plays(plays)
-    per_radio = copies.groupBy("radio").agg(
-        F.sum("copies").alias("rows"),
-        F.sum(F.when(F.col("timestamp").isNull(), F.col("copies")).otherwise(0)).alias("null_timestamp"),
-        F.sum(F.when(F.col("title").isNull(), F.col("copies")).otherwise(0)).alias("null_title"),
-        F.sum(F.when(F.col("artist").isNull(), F.col("copies")).otherwise(0)).alias("null_artist"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeated"),
-    )
-    spell = artist_spellings(plays)
+    ensure_checkpoint_dir(plays.sparkSession)
+    copies = F.col("copies")
+    # One row per radio and artist, kept so that plays are read once.
+    pairs = dedupe_plays(plays).groupBy("radio", "artist").agg(
+        F.sum(copies).alias("plays"),
+        F.sum(F.when(F.col("timestamp").isNull(), copies).otherwise(0)).alias("null_timestamp"),
+        F.sum(F.when(F.col("title").isNull(), copies).otherwise(0)).alias("null_title"),
+        F.sum(copies - 1).alias("repeated"),
+    ).checkpoint()
+    spell = fold_spellings(pairs)
     usual = display_names(spell).select("norm_artist", "display_artist")
-    variant = spell.join(usual, on="norm_artist").where(
+    variants = spell.join(usual, on="norm_artist").where(
         F.col("artist") != F.col("display_artist")
-    ).select("artist")
-    per_radio_artist = plays.where(F.col("artist").isNotNull()).groupBy("radio", "artist").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    variants = per_radio_artist.join(variant, on="artist", how="left_semi").groupBy("radio").agg(
-        F.sum("n").alias("variant_artist")
-    )
-    joined = per_radio.join(
-        variants.withColumnRenamed("radio", "v_radio"),
-        per_radio["radio"].eqNullSafe(F.col("v_radio")),
-        "left",
-    )
-    return joined.select(
-        "radio",
-        *[F.col(c).cast("bigint").alias(c) for c in ["rows", "null_timestamp", "null_title", "null_artist", "repeated"]],
-        F.coalesce(F.col("variant_artist"), F.lit(0)).cast("bigint").alias("variant_artist"),
+    ).select("artist", F.lit(True).alias("variant"))
+    return pairs.join(variants, on="artist", how="left").groupBy("radio").agg(
+        F.sum("plays").alias("rows"),
+        F.sum("null_timestamp").alias("null_timestamp"),
+        F.sum("null_title").alias("null_title"),
+        F.sum(F.when(F.col("artist").isNull(), F.col("plays")).otherwise(0)).alias("null_artist"),
+        F.sum("repeated").alias("repeated"),
+        F.sum(F.when(F.col("variant"), F.col("plays")).otherwise(0)).alias("variant_artist"),
     )
