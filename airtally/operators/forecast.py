@@ -25,6 +25,9 @@ CANDIDATES = {
     "mean_7": "sum7 / 7",
     "blend": "0.5 * last1 + 0.5 * sum7 / 7",
     "weekly_blend": "0.4 * last1 + 0.3 * sum7 / 7 + 0.3 * last7",
+    # The median has the lowest absolute error of all forecasts. For Poisson counts it is about
+    # the mean plus a third, rounded down: 0 for rarely played artists.
+    "median_7": "floor(sum7 / 7 + 1 / 3)",
 }
 
 

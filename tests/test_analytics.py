@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from airtally.plans import batch
@@ -115,13 +116,14 @@ def test_rotation_gap_quantiles_rank_bound(spark, odd):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (radio, col)
 
 
-def test_forecast_beats_previous_day(spark, sf001):
-    p = brute.load(sf001, "plays")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_forecast_beats_previous_day(spark, data_root, folder):
+    p = brute.load(f"{data_root}/{folder}", "plays")
     p = p[p["timestamp"].notna() & p["radio"].notna() & p["artist"].notna()].copy()
     p["day"] = p["timestamp"].dt.tz_convert("UTC").dt.date
     last = p["day"].max()
     daily = p.groupby(["radio", "artist", "day"]).size()
-    pred = batch.next_day_plays_forecast(spark, sf001).toPandas()
+    pred = batch.next_day_plays_forecast(spark, f"{data_root}/{folder}").toPandas()
     prev = last - pd.Timedelta(days=1)
     actual = [daily.get((r, a, last), 0) for r, a in zip(pred["radio"], pred["artist"])]
     naive = [daily.get((r, a, prev), 0) for r, a in zip(pred["radio"], pred["artist"])]
