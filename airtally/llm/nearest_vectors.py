@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,45 +68,57 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _hashed(rows: DataFrame, dimension: int, longest: float, probes: int, seed: int) -> DataFrame:
-    """``slot`` (table and bucket) for each table, and for each of ``probes`` moves."""
-    rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(TABLES, dimension + 1, PROJECTIONS))
-    shifts = rng.uniform(0, 1, (TABLES, PROJECTIONS))
-    factors = rng.integers(1, 1 << 62, (TABLES, PROJECTIONS)) | 1
+def _hashed(rows: DataFrame, longest: dict[int, float], probes: int, seed: int) -> DataFrame:
+    """``slot`` (table and bucket) for each table, and for each of ``probes`` moves. Every
+    dimension in ``longest`` (with its largest norm) has projections and buckets of its own."""
+
+    def projections(dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rng = np.random.default_rng(seed)
+        directions = rng.normal(size=(TABLES, dimension + 1, PROJECTIONS))
+        shifts = rng.uniform(0, 1, (TABLES, PROJECTIONS))
+        return directions, shifts, rng.integers(1, 1 << 62, (TABLES, PROJECTIONS)) | 1
+
+    def place(batch: pa.RecordBatch, dimension: int, drawn: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
+        directions, shifts, factors = drawn
+        vectors = _matrix(batch.column("vector"))
+        if probes > 1:  # queries: any length, no extra coordinate
+            unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            extra = np.zeros(len(unit))
+        else:
+            unit = vectors / longest[dimension]
+            extra = np.sqrt(np.maximum(0, 1 - (unit**2).sum(axis=1)))
+        unit = np.column_stack((unit, extra))
+        slots, source = [], []
+        for table in range(TABLES):
+            position = unit @ directions[table] / WIDTH + shifts[table]
+            cell = np.floor(position).astype(np.int64)
+            if probes > 1:
+                moves = [probe_order(x, probes) for x in position - cell]
+                rows = np.repeat(np.arange(len(cell)), [len(m) for m in moves])
+                cell = cell[rows] + np.concatenate(moves)
+            else:
+                rows = np.arange(len(cell))
+            slots.append((cell * factors[table]).sum(axis=1) * TABLES + table)
+            source.append(rows)
+        source = np.concatenate(source)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(source), dimension, np.int32)), pa.array(np.concatenate(slots)),
+             batch.column("vec_id").take(pa.array(source)), batch.column("vector").take(pa.array(source))],
+            names=["dimension", "slot", "vec_id", "vector"],
+        )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, drawn = 0, None
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):
                 batch = whole.slice(first, 1000)
-                vectors = _matrix(batch.column("vector"))
-                if probes > 1:  # queries: any length, no extra coordinate
-                    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                    extra = np.zeros(len(unit))
-                else:
-                    unit = vectors / longest
-                    extra = np.sqrt(np.maximum(0, 1 - (unit**2).sum(axis=1)))
-                unit = np.column_stack((unit, extra))
-                slots, source = [], []
-                for table in range(TABLES):
-                    place = unit @ directions[table] / WIDTH + shifts[table]
-                    cell = np.floor(place).astype(np.int64)
-                    if probes > 1:
-                        moves = [probe_order(x, probes) for x in place - cell]
-                        rows = np.repeat(np.arange(len(cell)), [len(m) for m in moves])
-                        cell = cell[rows] + np.concatenate(moves)
-                    else:
-                        rows = np.arange(len(cell))
-                    slots.append((cell * factors[table]).sum(axis=1) * TABLES + table)
-                    source.append(rows)
-                source = np.concatenate(source)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(slots)), batch.column("vec_id").take(pa.array(source)),
-                     batch.column("vector").take(pa.array(source))],
-                    names=["slot", "vec_id", "vector"],
-                )
-
-    return rows.select("vec_id", "vector").mapInArrow(find, "slot long, vec_id long, vector array<double>")
+                sizes = pc.list_value_length(batch.column("vector")).to_numpy()
+                for dimension in np.unique(sizes).tolist():
+                    if dimension != last:
+                        last, drawn = dimension, projections(dimension)
+                    yield place(batch.filter(pa.array(sizes == dimension)), dimension, drawn)
+
+    return rows.select("vec_id", "vector").mapInArrow(find, "dimension int, slot long, vec_id long, vector array<double>")
 
 
 def _best(found: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -120,22 +133,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probes: int = PRO
 
     ``vectors`` has ``vec_id`` and ``embedding``. Nearest is the largest inner product, computed
     in double precision; equal ones are ranked by ``vec_id``, and a row is never its own
-    neighbour. Vectors that are null, zero, or hold a null or non-finite component take no part,
-    nor do those of another dimension than the longest. Rows that repeat a ``vec_id`` count once.
+    neighbour. Vectors that are null, zero, or hold a null or non-finite component take no part.
+    Vectors of different dimensions have no inner product, so each dimension is searched among
+    its own vectors. Rows that repeat a ``vec_id`` count once in each dimension.
     A bucket of any size is compared as a whole, in parts of ``CELL_VECTORS``.
     """
     rows = usable_vectors(vectors)
-    dimension, longest, total = rows.agg(F.max(F.size("vector")), F.max("norm"), F.count("*")).first()
+    sizes = rows.groupBy(F.size("vector").alias("dimension")).agg(F.max("norm").alias("longest"), F.count("*").alias("n")).collect()
+    longest, total = {r["dimension"]: r["longest"] for r in sizes}, sum(r["n"] for r in sizes)
     result = "query_id long, rank int, vec_id long, score double"
     if not total:
         return vectors.sparkSession.createDataFrame([], result)
-    rows = rows.where(F.size("vector") == dimension).dropDuplicates(["vec_id"])
+    rows = rows.withColumn("dimension", F.size("vector")).dropDuplicates(["vec_id", "dimension"])
     # Of equal vectors only the smallest ids can be among the k nearest (one may be the query).
     copies = Window.partitionBy("vector").orderBy("vec_id")
     stored = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     queries = rows.join(vectors.where(is_query).select("vec_id").distinct(), "vec_id", "left_semi")
-    stored = _hashed(stored, dimension, longest, 1, seed)
-    asked = _hashed(queries, dimension, longest, probes, seed)
+    stored = _hashed(stored, longest, 1, seed)
+    asked = _hashed(queries, longest, probes, seed)
 
     large = stored.groupBy("slot").count().where(F.col("count") > CELL_VECTORS).select(
         "slot", F.ceil(F.col("count") / CELL_VECTORS).cast("int").alias("parts")
@@ -148,8 +163,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probes: int = PRO
     cell = F.struct(F.pmod("slot", F.lit(TABLES)), F.pmod(F.xxhash64("slot", "part"), F.lit(cells))).alias("cell")
 
     def compare(near: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out, buckets = [], dict(list(near.groupby(["slot", "part"])))
-        for key, asking in wanted.groupby(["slot", "part"]):
+        out, buckets = [], dict(list(near.groupby(["dimension", "slot", "part"])))
+        for key, asking in wanted.groupby(["dimension", "slot", "part"]):
             if (bucket := buckets.get(key)) is None:
                 continue
             matrix, ids = np.stack(bucket["vector"]), bucket["vec_id"].to_numpy()
@@ -169,8 +184,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probes: int = PRO
                 out.append(pd.DataFrame({"query_id": query[row], "vec_id": ids[column], "score": exact}))
         return _best(pd.concat(out), k) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    found = stored.select(cell, "slot", "part", "vec_id", "vector").groupBy("cell").cogroup(
-        asked.select(cell, "slot", "part", "vec_id", "vector").groupBy("cell")
+    found = stored.select(cell, "dimension", "slot", "part", "vec_id", "vector").groupBy("cell").cogroup(
+        asked.select(cell, "dimension", "slot", "part", "vec_id", "vector").groupBy("cell")
     ).applyInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 12)), "vec_id")
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
