@@ -43,7 +43,7 @@ LEAST_SUPPORT = 3
 
 def places(text: Column, pattern: str) -> Column:
     """All leftmost matches of ``pattern`` that do not overlap: start, end (in characters),
-    value and the text just before."""
+    value and the text just before, in which earlier matches are written as #."""
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     both = F.zip_with(found, between, lambda value, gap: F.struct(
@@ -53,10 +53,14 @@ def places(text: Column, pattern: str) -> Column:
     def add(done: Column, x: Column) -> Column:
         start = done["end"] + x["gap"]
         end = start + F.length(x["value"])
-        place = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), x["before"].alias("before"))
-        return F.struct(end.alias("end"), F.concat(done["out"], F.array(place)).alias("out"))
+        # In a list the words between two entries are few, so the context goes on before them.
+        before = F.right(F.concat(done["before"], x["before"]), F.lit(_CONTEXT_CHARACTERS))
+        place = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
+        return F.struct(
+            end.alias("end"), F.concat(before, F.lit("#")).alias("before"), F.concat(done["out"], F.array(place)).alias("out")
+        )
 
-    none = F.struct(F.lit(0).alias("end"), F.array().cast(_PLACES).alias("out"))
+    none = F.struct(F.lit(0).alias("end"), F.lit("").alias("before"), F.array().cast(_PLACES).alias("out"))
     return F.aggregate(both, none, add, lambda done: done["out"])
 
 
