@@ -31,8 +31,8 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: What stands before a credential, beyond the assignments above.
-_CONTEXT_WORDS = ("password", "passwd", "passphrase", "passcode", "pwd", "secret", "login", "credential")
+#: What stands before a credential: the names in assignments, and more.
+_CONTEXT_WORDS = (*_ASSIGN_WORDS, "passphrase", "passcode", "pwd", "login", "credential")
 #: Values of 6 to 128 characters; longer ones are keys, which have patterns of their own.
 _CONTEXT = re.compile(
     rf"""(?:{"|".join(_CONTEXT_WORDS)})s?["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?([^\s"'<>]{{6,128}})(?![^\s"'<>])""",
