@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +33,9 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 #: What stands before a credential: the names in assignments, and more.
 _CONTEXT_WORDS = (*_ASSIGN_WORDS, "passphrase", "passcode", "pwd", "login", "credential")
-#: Values of 6 to 128 characters; longer ones are keys, which have patterns of their own.
+#: Values of 6 characters or more.
 _CONTEXT = re.compile(
-    rf"""(?:{"|".join(_CONTEXT_WORDS)})s?["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?([^\s"'<>]{{6,128}})(?![^\s"'<>])""",
+    rf"""(?:{"|".join(_CONTEXT_WORDS)})s?["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?([^\s"'<>]{{6,}})""",
     re.ASCII | re.IGNORECASE,
 )
 
@@ -53,48 +53,61 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[
                    r"|(?:0[1-9]|[12]\d|3[01])[-./]?(?:0[1-9]|1[0-2])[-./]?(?:(?:19|20)\d\d|\d\d)")
 
 
+#: In a longer repeat or keyboard walk, a part begins and ends this near to the run's own ends.
+_RUN_CHARACTERS, _RUN_EDGE = 128, 24
+
+
+def _run_ends(i: int, start: int, end: int) -> Iterable[int]:
+    """Where a part that begins at ``i`` in the run from ``start`` to ``end`` may end. Only a word or
+    date that reaches into a run shortens its part, so the middle of a long run needs no cuts."""
+    if end - start <= _RUN_CHARACTERS:
+        return range(i + 3, end + 1)
+    return range(max(i + 3, end - _RUN_EDGE), end + 1) if i - start <= _RUN_EDGE or end - i <= _RUN_EDGE else ()
+
+
 def guesses(value: str, ranks: Mapping[str, int]) -> float:
     """Logarithm (base 10) of the guesses that the cheapest segmentation of ``value`` takes.
 
     A word costs its rank in ``ranks`` (doubled if not lower case), a date its days, a repeat
     or keyboard walk its starts times its length, anything else ten guesses a character. A
     segmentation of k parts costs k! times the product of its parts, as their order is unknown.
+    Time grows with the length of ``value``, and only the places that parts reach are held.
     """
     n, low = len(value), value.lower()
     longest = max(map(len, ranks), default=0)
-    parts: list[list[tuple[int, float]]] = [[] for _ in range(n)]  # by start: end, cost
-    for i in range(n):
-        for j in range(i + 3, min(n, i + longest) + 1):
-            if (rank := ranks.get(low[i:j])) is not None:
-                parts[i].append((j, math.log10(rank + 1) + (value[i:j] != low[i:j]) * math.log10(2)))
-        if date := _DATE.match(value, i):
-            parts[i].append((date.end(), math.log10(365 * 50)))
-        j = i + 1
-        while j < n and value[j] == value[i]:
-            j += 1
-        parts[i] += [(k, math.log10(12 * (k - i))) for k in range(i + 3, j + 1)]
-        j = i + 1
-        while j < n and low[j - 1 : j + 1] in _NEXT:
-            j += 1
-        parts[i] += [(k, math.log10(47 * 2 * (k - i))) for k in range(i + 3, j + 1)]
     # Characters between parts form one brute-force part: extending it adds no part.
     most = min(n, 12)
     inf = math.inf
-    closed = [[inf] * (most + 1) for _ in range(n + 1)]
-    brute = [[inf] * (most + 1) for _ in range(n + 1)]
-    closed[0][0] = 0.0
+    nothing = [inf] * (most + 1)
+    closed, brute = [0.0, *nothing[1:]], nothing
+    waiting: dict[int, list[float]] = {}  # by end: the cheapest ways that close a part there
+    same = walk = (0, 0)
     for i in range(n):
-        for k in range(most + 1):
-            before = min(closed[i][k], brute[i][k])
-            if k < most:
-                brute[i + 1][k + 1] = min(brute[i + 1][k + 1], closed[i][k] + 1)
-                if before < inf:
-                    for j, cost in parts[i]:
-                        closed[j][k + 1] = min(closed[j][k + 1], before + cost)
-            brute[i + 1][k] = min(brute[i + 1][k], brute[i][k] + 1)
-    return min(
-        (min(closed[n][k], brute[n][k]) + math.log10(math.factorial(k)) for k in range(most + 1)), default=0.0
-    )
+        parts: list[tuple[int, float]] = []  # end, cost
+        for j in range(i + 3, min(n, i + longest) + 1):
+            if (rank := ranks.get(low[i:j])) is not None:
+                parts.append((j, math.log10(rank + 1) + (value[i:j] != low[i:j]) * math.log10(2)))
+        if date := _DATE.match(value, i):
+            parts.append((date.end(), math.log10(365 * 50)))
+        if i >= same[1]:
+            j = i + 1
+            while j < n and value[j] == value[i]:
+                j += 1
+            same = (i, j)
+        parts += [(k, math.log10(12 * (k - i))) for k in _run_ends(i, *same)]
+        if i >= walk[1]:
+            j = i + 1
+            while j < n and low[j - 1 : j + 1] in _NEXT:
+                j += 1
+            walk = (i, j)
+        parts += [(k, math.log10(47 * 2 * (k - i))) for k in _run_ends(i, *walk)]
+        before = list(map(min, closed, brute))
+        for j, cost in parts:
+            ways = waiting.setdefault(j, nothing)
+            waiting[j] = [inf, *(min(w, b + cost) for w, b in zip(ways[1:], before, strict=False))]
+        brute = [min(b, c) + 1 for b, c in zip(brute, [inf, *closed], strict=False)]
+        closed = waiting.pop(i + 1, nothing)
+    return min(min(c, b) + math.log10(math.factorial(k)) for k, (c, b) in enumerate(zip(closed, brute, strict=True)))
 
 
 def find_secrets(text: str, ranks: Mapping[str, int]) -> list[tuple[str, int, int]]:
