@@ -103,8 +103,9 @@ def set_picks(texts: DataFrame, size: int, runs: int) -> DataFrame:
 
 def follow_paths(sets: DataFrame, runs: int, scratch: Scratch) -> DataFrame:
     """``path``, ``doc_id`` and ``parts`` of all sets that end in a bucket with others. A bucket
-    that more picks do not part is compared whole, in ``parts`` of bounded size."""
-    at = sets.select("doc_id", F.explode("picks").alias("p")).select(
+    that more picks do not part is compared whole, in ``parts`` of bounded size. Every run has
+    hash functions of its own at each level (``run``, ``run + runs``, ...), so runs are independent."""
+    at = sets.select("doc_id", F.explode("picks").alias("p")).where(F.col("p.run") < runs).select(
         "doc_id", "p.run", F.xxhash64("p.run", "p.token").alias("path")
     )
     leaves = None
@@ -116,7 +117,7 @@ def follow_paths(sets: DataFrame, runs: int, scratch: Scratch) -> DataFrame:
         if level == DEPTH or large.isEmpty():
             done, at = at, None
         else:
-            following = F.expr(f"transform(filter(picks, p -> p.run = (run + {level * 5}) % {runs}), p -> p.token)")
+            following = F.expr(f"transform(filter(picks, p -> p.run = run + {level * runs}), p -> p.token)")
             large = large.join(sets.select("doc_id", "picks"), "doc_id").withColumn("next", following).drop("picks")
             large = scratch.store(large, f"large-{level}")
             # If most sets of a bucket go the same way again, they are alike and more picks
@@ -284,7 +285,7 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5, recal
     """
     scratch = Scratch(docs.sparkSession, "similar-texts")
     texts, runs = whole_texts(docs), runs_for(threshold, recall)
-    all_sets = scratch.store(set_picks(texts, size, runs), "sets")
+    all_sets = scratch.store(set_picks(texts, size, runs * DEPTH), "sets")
     same = ["n", "a", "b"]
     classes = all_sets.where("n > 0").groupBy(*same).agg(
         F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("copies")
