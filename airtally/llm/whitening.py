@@ -9,6 +9,7 @@ projected equation that MINRES solves for all columns at once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +31,9 @@ INNER_STEPS, INNER_REDUCTION = 8, 0.01
 #: Widths of the search space, in blocks of components, at which it restarts.
 SEARCH_BLOCKS = 8
 
+#: So many tasks' sums are added up by one task.
+MOST_SUMS = 256
+
 Product = Callable[[np.ndarray], np.ndarray]
 
 WHITENED = (
@@ -65,8 +69,11 @@ class CentredVectors:
 
         self.dimension = dimension
         self.blocks = scratch.store(vectors.distinct().mapInArrow(pack, "data binary"), f"vectors-{dimension}")
+        # One sum for each task, added up in one go or, from many tasks, in two.
+        tasks = self.blocks.rdd.getNumPartitions()
+        self.levels = [1] if tasks <= MOST_SUMS else [math.isqrt(tasks), 1]
         self.n, self.near, self.rest = 1, np.zeros(dimension, np.int64), np.zeros(dimension, np.int64)
-        sums = self._total(lambda x: np.concatenate(([len(x)], x.sum(axis=0))), "long")
+        sums = self._total(lambda x: np.concatenate(([len(x)], x.sum(axis=0))), np.int64)
         # Vectors count from a whole number near their mean, so that n * x - sums stays small and exact.
         self.n = int(sums[0])
         self.near = sums[1:] // self.n
@@ -77,30 +84,34 @@ class CentredVectors:
         n, near, rest = self.n, self.near, self.rest
         return lambda x: n * (x - near) - rest
 
-    def _total(self, of: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-        dimension, arrow = self.dimension, pa.int64() if kind == "long" else pa.float64()
+    def _total(self, of: Callable[[np.ndarray], np.ndarray], kind: type) -> np.ndarray:
+        dimension = self.dimension
 
-        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def added(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
             total = None
-            for batch in batches:
-                for data in batch.column("data"):
-                    part = of(np.frombuffer(data.as_buffer(), np.int64).reshape(-1, dimension)).ravel()
-                    total = part if total is None else total + part
+            for part in parts:
+                total = part if total is None else total + part
             if total is not None:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(total))), pa.array(total, arrow)], names=["cell", "value"]
-                )
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["data"])
+
+        def arrays(batches: Iterator[pa.RecordBatch], dtype: type) -> Iterator[np.ndarray]:
+            return (np.frombuffer(data.as_buffer(), dtype) for batch in batches for data in batch.column("data"))
+
+        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return added(of(x.reshape(-1, dimension)).ravel() for x in arrays(batches, np.int64))
+
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return added(arrays(batches, kind))
 
-        cells = self.blocks.mapInArrow(partial, f"cell long, value {kind}")
-        got = cells.groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
-        out = np.zeros(len(got), got["value"].dtype)
-        out[got["cell"]] = got["value"]
-        return out
+        sums = self.blocks.mapInArrow(partial, "data binary")
+        for groups in self.levels:
+            sums = sums.repartition(groups).mapInArrow(combine, "data binary")
+        return np.frombuffer(sums.first()["data"], kind)
 
     def total(self, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Mean over all vectors of what ``of`` sums up for some centred ones."""
         deviations, n = self.deviations(), self.n
-        return self._total(lambda x: of(deviations(x) / n), "double") / n
+        return self._total(lambda x: of(deviations(x) / n), np.float64) / n
 
     def covariance_times(self, columns: np.ndarray) -> np.ndarray:
         """The covariance multiplied by ``columns``."""
