@@ -1,7 +1,7 @@
 """Decoding and encoding of the changelog's JSON payload.
 
 A payload is ``{"radio":R,"artist":A,"title":T,"count":N}``. Decoding parses the text
-once into a Spark VARIANT and inspects the JSON type of each field, so the checks stay
+into a Spark VARIANT and inspects the JSON type of each field, so the checks stay
 inside generated JVM code:
 
 * ``parse_ok``: the value is UTF-8 JSON text holding an object, in which each of
@@ -48,8 +48,8 @@ def decode(df: DataFrame, value: str = "value", prefix: str = "") -> DataFrame:
     """Add the decoded payload and its checks to ``df``.
 
     Adds ``title, artist, radio, count, parse_ok, valid, reason`` (each name prefixed by
-    ``prefix``). The text is parsed once; the object is then split into one variant per
-    field, whose JSON type decides whether the field is acceptable.
+    ``prefix``). A first look checks that nothing follows the value. The text is then parsed
+    into one variant per field, whose JSON type decides whether the field is acceptable.
     """
     df = spread(df)
     text = F.col(value).cast("string")
@@ -91,7 +91,14 @@ def decode(df: DataFrame, value: str = "value", prefix: str = "") -> DataFrame:
         .when(~types_ok, F.lit("bad_type"))
         .when(~complete, F.lit("missing_field"))
     )
-    fields = {f: F.variant_get(F.col("__pf")[f], "$", "string") for f in TEXT_FIELDS}
+    # Integers beyond 38 digits are floating point by now; the text still has their digits.
+    written = F.from_json("__pt", ", ".join(f"{f} string" for f in TEXT_FIELDS))
+    fields = {
+        f: F.when(F.col("__pk")[f].isin("DOUBLE", "FLOAT"), written[f]).otherwise(
+            F.variant_get(F.col("__pf")[f], "$", "string")
+        )
+        for f in TEXT_FIELDS
+    }
     fields["count"] = F.try_variant_get(F.col("__pf")["count"], "$", "bigint")
     out = out.withColumn(f"{prefix}parse_ok", parse_ok).withColumns(
         {f"{prefix}{name}": F.when(parse_ok, fields[name]) for name in PAYLOAD_FIELDS}

@@ -25,6 +25,23 @@ CTP = ["consumer", "topic", "partition"]
 EARLIEST = -2
 
 
+def ledger_topic(topic: str, generation: int = 1) -> str:
+    """Name under which the ledger keeps offsets of a topic that was created ``generation`` times.
+
+    Offsets of a recreated topic start over, so those of the deleted one must not count. An
+    ``@`` cannot occur in the name of a topic.
+    """
+    return topic if generation == 1 else f"{topic}@{generation}"
+
+
+def topic_generation(ledger: DataFrame, topic: str) -> int:
+    """How often ``topic`` was created, as far as the ledger knows."""
+    number = F.when(F.col("topic") == topic, 1).when(
+        F.col("topic").startswith(f"{topic}@"), F.element_at(F.split("topic", "@"), -1).cast("int")
+    )
+    return ledger.agg(F.coalesce(F.max(number), F.lit(1))).first()[0]
+
+
 def stored_offsets(ledger: DataFrame) -> DataFrame:
     """Highest stored offset per (consumer, topic, partition)."""
     return ledger.groupBy(*CTP).agg(F.max("offset").alias("offset"))
@@ -38,24 +55,26 @@ def compact_ledger(ledger: DataFrame) -> DataFrame:
 
 
 def start_offsets(
-    ledger: DataFrame, consumer: str, topic: str, replay_last: bool = False
+    ledger: DataFrame, consumer: str, topic: str, replay_last: bool = False, generation: int = 1
 ) -> DataFrame:
     """First offset to read per partition of ``topic`` for ``consumer``.
 
+    Only offsets stored for this ``generation`` of the topic count.
+
     The highest stored offset + 1; + 0 with ``replay_last``, which re-reads the last
     stored message as the original application did.
     """
     step = 0 if replay_last else 1
-    mine = ledger.where((F.col("consumer") == consumer) & (F.col("topic") == topic))
-    return mine.groupBy(*TP).agg((F.max("offset") + F.lit(step)).alias("start"))
+    mine = ledger.where((F.col("consumer") == consumer) & (F.col("topic") == ledger_topic(topic, generation)))
+    return mine.withColumn("topic", F.lit(topic)).groupBy(*TP).agg((F.max("offset") + F.lit(step)).alias("start"))
 
 
 def messages_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Messages at or after their partition's start; partitions without a start are
     read from their first message.
 
-    ``starts`` has one row per topic partition, so it is broadcast after a size check;
-    its size follows the partition count of the topic, never the message count.
+    ``starts`` has one row per topic partition: its size follows the partition count of the
+    topic, never the message count.
     """
     joined = messages.join(starts, on=TP, how="left")
     return joined.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).drop("start")
@@ -174,15 +193,17 @@ def warn_on_problems(problems: DataFrame) -> DataFrame:
     return problems
 
 
-def batch_offsets(batch: DataFrame, consumer: str, batch_id: int) -> DataFrame:
-    """Ledger rows for one consumed batch: its highest offset per topic partition.
+def batch_offsets(batch: DataFrame, consumer: str, batch_id: int, generation: int = 1) -> DataFrame:
+    """Ledger rows for one consumed batch: its highest offset per topic partition, stored for
+    this ``generation`` of the topic.
 
     Taken from the batch as read, malformed messages included, so the stored position
     covers everything consumed.
     """
     return batch.groupBy(*TP).agg(F.max("offset").alias("offset")).select(
         F.lit(consumer).alias("consumer"),
-        *TP,
+        F.concat("topic", F.lit(ledger_topic("", generation))).alias("topic"),
+        "partition",
         "offset",
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.current_timestamp().alias("committed_at"),

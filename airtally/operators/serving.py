@@ -31,6 +31,12 @@ def message_version(offset: Column | str = "offset", partition: Column | str = "
     return (F.lit(generation).cast("bigint") * F.lit(1 << 56) + o * F.lit(1 << 16) + p).cast("bigint")
 
 
+def next_generation(serving: DataFrame) -> int:
+    """The lowest generation whose versions are all above those in the table."""
+    newest = serving.agg(F.max("version")).first()[0]
+    return 1 if newest is None else max(1, (newest >> 56) + 1)
+
+
 def current_rows(serving: DataFrame) -> DataFrame:
     """The current row of every key: count, version and written_at."""
     newest = F.max(F.struct("version", "written_at", "count")).alias("c")

@@ -14,6 +14,7 @@ from airtally.operators import (
 from airtally.schemas import DEFAULT_ARTIST, DEFAULT_CONSUMER, DEFAULT_TOPIC, PLAY_COLUMNS, PLAY_SCHEMA
 from airtally.settings import run_folder, table_path
 from airtally.sources import read_ledger, read_plays, read_serving, read_topic
+from airtally.sources.play_store import read_by_radio_date, write_by_radio_date
 
 
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,22 +225,17 @@ def play_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_plays_by_radio_date(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows_per_file: int = 5_000_000
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False,
+    max_rows_per_file: int = 5_000_000,
 ) -> DataFrame:
-    """Store plays as Parquet folders by radio and humanDate in a new target folder (an
-    existing one is refused, never appended to or deleted), and read them back under
-    the declared schema.
+    """Store plays as Parquet folders by radio and humanDate, and read them back.
 
-    The write is rebalanced by (radio, humanDate): adaptive execution merges small
-    folders' rows into few tasks and splits a busy radio-day over several, so neither
-    one hot folder nor many tiny files result.
+    An existing ``out_dir`` is refused unless the caller asks to ``overwrite`` it.
     """
     out = out_dir or run_folder(spark, "plays_by_radio_date")
-    plays = _plays(spark, data_dir)
-    plays.hint("rebalance", "radio", "humanDate").write.mode("errorifexists").option(
-        "maxRecordsPerFile", max_rows_per_file
-    ).partitionBy("radio", "humanDate").parquet(out)
-    return read_plays(spark, out).select(*PLAY_COLUMNS)
+    mode = "overwrite" if overwrite else "errorifexists"
+    write_by_radio_date(_plays(spark, data_dir), out, mode, max_rows_per_file)
+    return read_by_radio_date(spark, out)
 
 
 # Changelog messages.
@@ -342,13 +338,15 @@ def serving_count_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.count_resets(_serving(spark, data_dir))
 
 
-def export_serving_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_serving_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Write one JSON document per current key, keyed by ``doc_id`` so that a document
     store upserting by id replaces documents on re-export, and return the documents
-    written (to a new folder)."""
+    written. An existing ``out_dir`` is refused unless the caller asks to ``overwrite`` it."""
     out = out_dir or run_folder(spark, "serving_documents")
     docs = serving.serving_documents(_serving(spark, data_dir))
-    docs.write.mode("errorifexists").parquet(out)
+    docs.write.mode("overwrite" if overwrite else "errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -23,7 +23,8 @@ def _stored(
 ) -> DataFrame:
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt == "parquet":  # a connector brings the schema of its table
-        reader = reader.schema(schema)
+        # Folder names (batches, queries) are no columns of the table.
+        reader = reader.schema(schema).option("recursiveFileLookup", "true")
     frames = [reader.load(p) for p in paths] or [reader.load()]
     return _union([f.select(*schema.names) for f in frames])
 

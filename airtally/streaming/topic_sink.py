@@ -7,19 +7,46 @@ each batch, so a higher position is always newer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.payload import message_key
-from airtally.settings import is_complete
+from airtally.settings import is_complete, make_folder
 from airtally.sources.topic import ENVELOPE_COLUMNS
 
 
-def keyed_messages(changes: DataFrame, key_fields: list[str], value: F.Column) -> DataFrame:
+def keyed_messages(changes: DataFrame, key_fields: list[str], value: Column) -> DataFrame:
     """Messages for changed rows: key text and JSON value."""
     return changes.select(message_key(*key_fields).cast("binary").alias("key"), value.cast("binary").alias("value"))
 
 
+def envelope(changes: DataFrame, topic: str, position: Column, key_fields: list[str], value: Column) -> DataFrame:
+    """Messages for changed rows with the columns that a topic reader delivers."""
+    return keyed_messages(changes, key_fields, value).select(
+        "key", "value",
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        position.cast("bigint").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ).select(*ENVELOPE_COLUMNS)
+
+
+def publish(changes: DataFrame, folder: str, topic: str, key_fields: list[str], value: Column) -> None:
+    """Append one batch of messages to a topic folder, one position after its newest message.
+
+    For batch jobs, one at a time; a streaming query uses :class:`FolderTopicWriter`.
+    """
+    spark = changes.sparkSession
+    data = make_folder(spark, f"{folder.rstrip('/')}/data")
+    newest = spark.read.schema("offset bigint").option("recursiveFileLookup", "true").parquet(data).agg(F.max("offset"))
+    position = newest.first()[0]
+    position = 0 if position is None else position + 1
+    envelope(changes, topic, F.lit(position), key_fields, value).write.mode("append").parquet(
+        f"{data}/batch_id={position}"
+    )
+
+
 class FolderTopicWriter:
     """``foreachBatch`` writer appending one micro-batch of messages to a topic folder.
 
@@ -27,7 +54,7 @@ class FolderTopicWriter:
     its end is left alone, so that consumers do not see its messages twice.
     """
 
-    def __init__(self, folder: str, topic: str, key_fields: list[str], value: F.Column):
+    def __init__(self, folder: str, topic: str, key_fields: list[str], value: Column):
         self.folder = folder.rstrip("/")
         self.topic = topic
         self.key_fields = key_fields
@@ -37,11 +64,5 @@ class FolderTopicWriter:
         target = f"{self.folder}/data/batch_id={batch_id}"
         if is_complete(changes.sparkSession, target):
             return
-        keyed_messages(changes, self.key_fields, self.value).select(
-            "key", "value",
-            F.lit(self.topic).alias("topic"),
-            F.lit(0).alias("partition"),
-            F.lit(batch_id).cast("bigint").alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        ).select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(target)
+        messages = envelope(changes, self.topic, F.lit(batch_id), self.key_fields, self.value)
+        messages.write.mode("overwrite").parquet(target)

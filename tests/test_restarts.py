@@ -8,7 +8,7 @@ import json
 import pytest
 
 from airtally.operators import offsets, serving
-from airtally.schemas import ENVELOPE_SCHEMA, LEDGER_SCHEMA
+from airtally.schemas import ENVELOPE_SCHEMA, LEDGER_SCHEMA, SERVING_SCHEMA
 from airtally.sources import read_ledger, read_serving, stream_topic
 from airtally.streaming import consumers
 
@@ -34,7 +34,51 @@ def test_folder_is_streamed_by_path_and_by_uri(spark, tmp_path, scheme):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
 
 
-def test_crash_after_the_ledger_write_loses_nothing(spark, tmp_path, monkeypatch):
+@pytest.fixture(params=["true", "false"])
+def success_files(spark, request):
+    """Run with and without the files that mark complete writes."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", request.param)
+    yield
+    conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_first_starts_stay(spark, tmp_path, success_files):
+    def starts(*rows):
+        return spark.createDataFrame(list(rows), "topic string, partition int, start bigint")
+
+    for n, folder in enumerate([[("spins", 0, 5)], []]):
+        assert [tuple(r) for r in consumers.first_starts(starts(*folder), f"{tmp_path}/{n}").collect()] == folder
+        later = consumers.first_starts(starts(("spins", 0, 9), ("spins", 1, 4)), f"{tmp_path}/{n}")
+        assert [tuple(r) for r in later.collect()] == folder
+
+
+def test_recreated_topic_starts_over_and_wins(spark, tmp_path):
+    table, ledger = f"{tmp_path}/table", f"{tmp_path}/ledger"
+    stored = [("bay", title, "Lio", 90, version, AT) for title, version in (("one", 3 << 56), ("old", 7))]
+    spark.createDataFrame(stored, SERVING_SCHEMA).write.parquet(f"{table}/batch_id=-1")
+    spark.createDataFrame([("serving", "spins", 0, 800, 3, AT)], LEDGER_SCHEMA).write.parquet(f"{ledger}/batch_id=-1")
+    _messages(spark, f"{tmp_path}/topic", [("one", 5), ("two", 1)], 0)
+
+    def current():
+        return {r["title"]: r["count"] for r in serving.current_counts(read_serving(spark, table)).collect()}
+
+    consumers.start_on_recreated_topic(
+        stream_topic(spark, f"{tmp_path}/topic"), "spins", table, ledger, f"{tmp_path}/cp", "serving"
+    ).awaitTermination()
+    assert current() == {"one": 5, "two": 1, "old": 90}
+    # A later start without the checkpoint goes on after the new topic's end.
+    generation = offsets.topic_generation(read_ledger(spark, ledger), "spins")
+    starts = offsets.start_offsets(read_ledger(spark, ledger), "serving", "spins", generation=generation)
+    assert [tuple(r) for r in starts.collect()] == [("spins", 0, 2)]
+    _messages(spark, f"{tmp_path}/topic", [("two", 4)], 2)
+    consumers.start_upsert_consumer(
+        stream_topic(spark, f"{tmp_path}/topic"), table, ledger, f"{tmp_path}/later", "serving", starts, generation
+    ).awaitTermination()
+    assert current() == {"one": 5, "two": 4, "old": 90}
+
+
+def test_crash_after_the_ledger_write_loses_nothing(spark, tmp_path, monkeypatch, success_files):
     topic, table, ledger, checkpoint = (f"{tmp_path}/{n}" for n in ("topic", "table", "ledger", "cp"))
     spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{ledger}/batch_id=-1")
     _messages(spark, topic, [("one", 5), ("two", 1), ("three", 1)], 0)
@@ -59,3 +103,14 @@ def test_crash_after_the_ledger_write_loses_nothing(spark, tmp_path, monkeypatch
     current = serving.current_counts(read_serving(spark, table))
     assert {r["title"]: r["count"] for r in current.collect()} == {"one": 5, "two": 1, "three": 1}
     assert max(r["offset"] for r in read_ledger(spark, f"{ledger}/*").collect()) == 2
+
+
+def test_new_checkpoint_keeps_what_was_written(spark, tmp_path):
+    table, ledger = f"{tmp_path}/table", f"{tmp_path}/ledger"
+    for run, (title, first) in enumerate([("one", 0), ("two", 1)]):
+        _messages(spark, f"{tmp_path}/topic-{run}", [(title, 5)], first)
+        consumers.start_upsert_consumer(
+            stream_topic(spark, f"{tmp_path}/topic-{run}"), table, ledger, f"{tmp_path}/cp-{run}", "serving"
+        ).awaitTermination()
+    assert {r["title"] for r in read_serving(spark, table).collect()} == {"one", "two"}
+    assert sorted((r["offset"], r["batch_id"]) for r in read_ledger(spark, ledger).collect()) == [(0, 0), (1, 0)]
