@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airtally.operators import (
-    airplay, counts, forecast, graph, lateness, messages, offsets, quality, serving, sketches,
+    airplay, catalog, counts, forecast, graph, lateness, messages, offsets, quality, serving, sketches,
 )
 from airtally.schemas import DEFAULT_ARTIST, DEFAULT_CONSUMER, DEFAULT_TOPIC, PLAY_COLUMNS, PLAY_SCHEMA
 from airtally.settings import run_folder, table_path
@@ -478,3 +478,35 @@ def consumer_catch_up_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_radio_reach_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Radios reached and plays per artist and UTC week."""
     return airplay.artist_radio_reach(_plays(spark, data_dir))
+
+
+# Songs across spellings and radios.
+
+def song_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the song master list to ``songs`` and the plays with their song's keys to ``plays``
+    in a new folder, and return the list."""
+    out = out_dir or run_folder(spark, "song_catalog")
+    plays = _plays(spark, data_dir)
+    catalog.song_spellings(plays).write.mode("errorifexists").parquet(f"{out}/spellings")
+    spellings = spark.read.parquet(f"{out}/spellings")
+    catalog.plays_with_songs(plays, spellings).write.mode("errorifexists").parquet(f"{out}/plays")
+    catalog.song_catalog(plays, spellings).write.mode("errorifexists").parquet(f"{out}/songs")
+    return spark.read.parquet(f"{out}/songs")
+
+
+def weekly_song_chart(spark: SparkSession, data_dir: str, n: int = 40) -> DataFrame:
+    """The most played songs of each week with their chart history."""
+    return catalog.weekly_chart(_plays(spark, data_dir), n)
+
+
+def simulcast_radios(spark: SparkSession, data_dir: str, seconds: float = 60) -> DataFrame:
+    """Pairs of radios that start the same songs within ``seconds`` of each other."""
+    return catalog.simulcasts(_plays(spark, data_dir), seconds)
+
+
+def radio_song_recommendations(
+    spark: SparkSession, data_dir: str, before: str = "2025-03-24 00:00:00", k: int = 10
+) -> DataFrame:
+    """Songs that each radio is likely to pick up, learned from the plays before a time (UTC)."""
+    instant = dt.datetime.fromisoformat(before).replace(tzinfo=dt.timezone.utc)
+    return catalog.recommended_songs(_plays(spark, data_dir).where(F.col("timestamp") < F.lit(instant)), k)
