@@ -1,7 +1,7 @@
 """Substring deduplication by words: drop what an earlier passage already says.
 
-Every window of ``window`` consecutive words gets a Rabin-Karp hash. Spark counts the hashes
-and finds each one's first place; every later window is a repeat, and overlapping repeats
+Every window of ``window`` consecutive words gets a Rabin-Karp hash. Spark brings equal hashes
+together and numbers their places; every window after the first is a repeat, and overlapping repeats
 merge into maximal intervals that are removed. Windows are judged on the input, not on what
 is left. Windows whose anchor (see ``windows``) occurs once cannot repeat and are not shuffled.
 """
@@ -14,7 +14,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.common import Scratch, steps, utf8, whole_texts
@@ -27,10 +27,15 @@ _CHECK_BASE = 0xD6E8FEB86659FD93
 
 def window_hashes(candidates: DataFrame, window: int, gram: int) -> DataFrame:
     """``hash``, ``check``, ``doc_id`` and ``start`` (in words) of every window of
-    ``candidates`` (doc_id, text, anchors) that has one of the anchors."""
+    ``candidates`` (doc_id, text, anchors) that has one of the anchors.
+
+    ``repeats`` tells that the same window starts earlier within the batch, so that a window found
+    in many documents leaves few places whose order is still open.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
+            batch = batch.sort_by("doc_id")
             values, at = word_symbols(*utf8(batch.column("text")))
             anchors, doc, first, counts = anchor_runs(values, at, window, gram)
             wanted = np.unique(batch.column("anchors").flatten().to_numpy()).view(np.uint64)
@@ -38,17 +43,21 @@ def window_hashes(candidates: DataFrame, window: int, gram: int) -> DataFrame:
             doc, first, counts = doc[hit], first[hit], counts[hit]
             place = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             doc = np.repeat(doc, counts)
+            hashes = rolling(values, window)[place]
+            checks = (rolling(values, window, _CHECK_BASE)[place] >> np.uint64(33)).astype(np.int32)
+            ids, starts = batch.column("doc_id").to_numpy()[doc], (place - at[doc]).astype(np.int32)
+            order = np.argsort(hashes, kind="stable")  # equal windows stay in the order of their places
+            before, after = order[:-1], order[1:]
+            repeats = np.zeros(len(hashes), bool)
+            repeats[after] = (hashes[before] == hashes[after]) & (checks[before] == checks[after]) & (
+                (ids[before] != ids[after]) | (starts[before] != starts[after])
+            )
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(rolling(values, window)[place].view(np.int64)),
-                    pa.array((rolling(values, window, _CHECK_BASE)[place] >> np.uint64(33)).astype(np.int32)),
-                    pa.array(batch.column("doc_id").to_numpy()[doc]),
-                    pa.array((place - at[doc]).astype(np.int32)),
-                ],
-                names=["hash", "check", "doc_id", "start"],
+                [pa.array(hashes.view(np.int64)), pa.array(checks), pa.array(ids), pa.array(starts), pa.array(repeats)],
+                names=["hash", "check", "doc_id", "start", "repeats"],
             )
 
-    return candidates.mapInArrow(find, "hash long, check int, doc_id long, start int")
+    return candidates.mapInArrow(find, "hash long, check int, doc_id long, start int, repeats boolean")
 
 
 def cut_words(texts: DataFrame, window: int) -> DataFrame:
@@ -94,12 +103,13 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, gram: int = 8) -> D
     scratch = Scratch(docs.sparkSession, "repeated-words")
     texts = whole_texts(docs)
     anchors = scratch.store(repeated_anchors(texts, word_symbols, window, gram, across=False), "anchors")
-    windows = scratch.store(window_hashes(texts.join(anchors, "doc_id"), window, gram), "windows")
-    place = F.struct("doc_id", "start")
-    firsts = windows.groupBy("hash", "check").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    later = windows.join(firsts.where("n > 1"), ["hash", "check"]).where(place > F.col("first"))
+    # Known repeats need no place among the others of their window, and are spread by document.
+    windows = window_hashes(texts.join(anchors, "doc_id"), window, gram).withColumn(
+        "spread", F.when(F.col("repeats"), F.col("doc_id"))
+    )
+    same = Window.partitionBy("hash", "check", "spread").orderBy("doc_id", "start")
+    later = windows.withColumn("place", F.rank().over(same)).where("repeats or place > 1")
     starts = scratch.store(later.groupBy("doc_id").agg(F.collect_set("start").alias("starts")), "starts")
-    scratch.drop("windows")
     scratch.drop("anchors")
     return cut_words(texts.join(starts, "doc_id", "left"), window)
 
