@@ -1,9 +1,9 @@
 """Packing documents into training sequences by lexical retrieval.
 
-Documents are dealt into shards of a bounded number of tokens. Each shard builds a BM25
-inverted index over its documents, with document frequencies of the whole corpus. A seed
-document looks up its nearest unused neighbours, which fill the rest of its window, so that a
-sequence holds related texts. The neighbour that no longer fits is cut; its rest stays in the
+Documents that share a telling token come to the same shard or to neighbouring ones, each of a
+bounded number of tokens. Each shard builds a BM25 inverted index over its documents, with
+document frequencies of the whole corpus. A seed document looks up its nearest unused neighbours,
+which fill the rest of its window, so that a sequence holds related texts. The neighbour that no longer fits is cut; its rest stays in the
 shard for a later sequence. Only a shard's last sequence can be short.
 """
 
@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +28,13 @@ from airtally.settings import table_path
 END_ID = 1
 #: Tokens in one shard of the index, about.
 SHARD_TOKENS = 1 << 20
+#: Documents of a shard are drawn together by about so many shared tokens.
+TOPICS = 16
 #: A seed is looked up by its most telling distinct tokens; the index covers all tokens.
 QUERY_TOKENS = 24
-#: Encoded words that a task remembers at once.
-_CACHE_WORDS = 500_000
+#: Encoded words that a worker remembers at once. Words with capitals or marks, which are soon put
+#: together from plain ones, get an eighth of the room.
+_CACHE_WORDS = 800_000
 _K1, _B = 1.2, 0.75
 #: Byte-level models write each byte as a letter: visible Latin-1 characters stand for
 #: themselves, and the other bytes, in order, for the characters from 256 on.
@@ -68,19 +73,21 @@ class WordIds(dict):
         return array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
+        text, room = word.decode(), _CACHE_WORDS // 8
         letters = text.rstrip(".,")
-        if self.plain and letters.isalpha():
+        if self.plain and letters.isalpha() and (
+            letters.isascii() or self.normalizer.normalize_str(letters).isalpha()  # else marks may join what follows
+        ):
             plain = letters.lower() if letters.isascii() else letters
             if plain == text:
-                ids = self._letters(text)
+                ids, room = self._letters(text), _CACHE_WORDS
             elif len(letters) == len(text):
                 ids = self[plain.encode()]
             else:
                 ids = self[plain.encode()] + self[text[len(letters) :].encode()]
         else:
-            ids = self._whole(text)
-        if len(self) < _CACHE_WORDS:  # frequent words come early
+            ids, room = self._whole(text), _CACHE_WORDS
+        if len(self) < room:  # frequent words come early
             self[word] = ids
         return ids
 
@@ -94,22 +101,43 @@ def id_code(tokenizer_path: str) -> str:
     return "H" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "I"
 
 
+@lru_cache(maxsize=1)
+def _word_ids(definition: str, code: str) -> WordIds:
+    """The words known to this worker process, which later tasks go on using."""
+    return WordIds(definition, code)
+
+
 def tokenized(texts: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id``, ``n`` and ``ids`` of every text, with the end id, in the type of ``id_code``."""
+    """``doc_id``, ``n`` and ``ids`` of every text, with the end id, in the type of ``id_code``.
+
+    Rows without a ``doc_id`` tell in how many documents of a task each id occurs: ``counts``
+    has a 64-bit number for every id.
+    """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = texts.sparkSession.sparkContext.broadcast(file.read())
     code = id_code(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = WordIds(definition.value, code), array(code, [END_ID]).tobytes()
+        known, end = _word_ids(definition.value, code), array(code, [END_ID]).tobytes()
+        total = np.zeros(0, np.int64)
         for batch in steps(batches):
-            ids = [known.encode(text) + end for text in batch.column("text").to_pylist()]
+            ids = pa.array([known.encode(text) + end for text in batch.column("text").to_pylist()], pa.binary())
+            at, data = utf8(ids)
+            at = at // len(end)
+            own = np.bincount(_terms(at, data.view(code))[1], minlength=len(total))
+            own[: len(total)] += total
+            total = own
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(at)), ids, pa.nulls(len(ids), pa.binary())],
+                names=["doc_id", "n", "ids", "counts"],
+            )
+        if len(total):
+            nothing = [pa.nulls(1, kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) // len(end) for x in ids], pa.int64()), pa.array(ids)],
-                names=["doc_id", "n", "ids"],
+                [*nothing, pa.array([total.tobytes()], pa.binary())], names=["doc_id", "n", "ids", "counts"]
             )
 
-    return texts.mapInArrow(encode, "doc_id long, n long, ids binary")
+    return texts.mapInArrow(encode, "doc_id long, n long, ids binary, counts binary")
 
 
 def _terms(at: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,27 +149,48 @@ def _terms(at: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return (both[first] >> np.uint64(32)).astype(np.int64), (both[first] & np.uint64(0xFFFFFFFF)).astype(np.int64), counts
 
 
-def document_frequencies(tokens: DataFrame, code: str) -> np.ndarray:
-    """In how many documents of ``tokens`` each id occurs; its length is the vocabulary's."""
+def document_frequencies(tokens: DataFrame) -> np.ndarray:
+    """In how many documents each id occurs, from the ``counts`` of :func:`tokenized`."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in steps(batches, "ids"):
-            at, data = utf8(batch.column("ids"))
-            _, token, _ = _terms(at // array(code).itemsize, data.view(code))
-            own = np.bincount(token, minlength=len(total))
-            own[: len(total)] += total
-            total = own
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["token", "n"])
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for counts in batch.column("counts"):
+                own = np.frombuffer(counts.as_buffer(), np.int64)
+                used = np.flatnonzero(own)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(own[used])], names=["token", "n"])
 
-    found = tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    found = found.toPandas()
+    found = tokens.select("counts").where("counts is not null").mapInArrow(spread, "token long, n long")
+    found = found.groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(int(found["token"].max()) + 1 if len(found) else 1, np.int64)
     out[found["token"].to_numpy(np.int64)] = found["n"].to_numpy()
     return out
 
 
+def with_topics(tokens: DataFrame, frequency: np.ndarray, least: int, code: str) -> DataFrame:
+    """``tokens`` with ``topic``: each document's rarest id among those in ``least`` documents or more.
+
+    Ids of fewer documents would scatter related texts. A document without such an id gets its
+    most frequent id.
+    """
+    rarity = np.where(frequency >= least, frequency, 2 * frequency.max() - frequency)
+    order = np.argsort(rarity, kind="stable")
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order))
+    ranks = tokens.sparkSession.sparkContext.broadcast((rank, order))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank, order = ranks.value
+        for batch in steps(batches, "ids"):
+            at, data = utf8(batch.column("ids"))
+            lowest = np.minimum.reduceat(rank[data.view(code)], at[:-1] // array(code).itemsize)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in ("doc_id", "n", "ids")), pa.array(order[lowest])],
+                names=["doc_id", "n", "ids", "topic"],
+            )
+
+    return tokens.select("doc_id", "n", "ids").mapInArrow(name, "doc_id long, n long, ids binary, topic long")
+
+
 class _Index:
     """BM25 postings of one shard: token -> documents and weights."""
 
@@ -213,7 +262,9 @@ def fill_windows(at: np.ndarray, ids: np.ndarray, idf: np.ndarray, window: int)
     return out
 
 
-def pack(docs: DataFrame, tokenizer_path: str | None = None, window: int = 2048) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_path: str | None = None, window: int = 2048, shard_tokens: int = SHARD_TOKENS
+) -> DataFrame:
     """Cut all documents into pieces and pack these into sequences of ``window`` tokens.
 
     One row per piece: ``start`` and ``length`` in its document's ids, its ``ids``
@@ -228,10 +279,23 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, window: int = 2048)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     code = id_code(path)
     tokens = Scratch(spark, "packing").store(tokenized(whole_texts(docs), path), "tokens")
+    frequency = document_frequencies(tokens)
+    tokens = tokens.where("doc_id is not null")
     n_docs, n_tokens = tokens.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequency = document_frequencies(tokens, code)
     idf = spark.sparkContext.broadcast(np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5)).astype(np.float32))
-    shards = 1 + n_tokens // SHARD_TOKENS
+    shards = 1 + n_tokens // shard_tokens
+    tokens = with_topics(tokens, frequency, max(2, n_docs // (TOPICS * shards)), code)
+    shard = F.lit(0)
+    if shards > 1:
+        # Topics, at most one for each id of the vocabulary, lie side by side; a large one spans several shards.
+        sizes = tokens.groupBy("topic").agg(F.sum("n").alias("n")).toPandas().sort_values("topic")
+        ends = sizes["n"].cumsum()
+        places = spark.createDataFrame(
+            pd.DataFrame({"topic": sizes["topic"], "first": ends - sizes["n"], "size": sizes["n"]}),
+            "topic long, first long, size long",
+        )
+        tokens = tokens.join(F.broadcast(places), "topic")
+        shard = F.floor((F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("size"))) / F.lit(shard_tokens))
 
     def fill(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")]).combine_chunks()
@@ -246,7 +310,7 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, window: int = 2048)
             "doc_tokens": np.diff(at)[doc], "sequence_id": sequence + (number << 32), "offset": offset,
         })
 
-    return tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).groupBy("shard").applyInArrow(
+    return tokens.select("doc_id", "ids", shard.cast("long").alias("shard")).groupBy("shard").applyInArrow(
         fill, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 
