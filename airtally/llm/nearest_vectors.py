@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtally.llm.common import Scratch
 from airtally.settings import table_path
 
 TABLES = 6
@@ -88,23 +89,27 @@ def _hashed(rows: DataFrame, longest: dict[int, float], probes: int, seed: int)
             unit = vectors / longest[dimension]
             extra = np.sqrt(np.maximum(0, 1 - (unit**2).sum(axis=1)))
         unit = np.column_stack((unit, extra))
-        slots, source = [], []
+        slots, source, home = [], [], []
         for table in range(TABLES):
             position = unit @ directions[table] / WIDTH + shifts[table]
             cell = np.floor(position).astype(np.int64)
             if probes > 1:
                 moves = [probe_order(x, probes) for x in position - cell]
                 rows = np.repeat(np.arange(len(cell)), [len(m) for m in moves])
-                cell = cell[rows] + np.concatenate(moves)
+                moves = np.concatenate(moves)
+                cell = cell[rows] + moves
+                home.append(~moves.any(axis=1))
             else:
                 rows = np.arange(len(cell))
+                home.append(np.ones(len(cell), bool))
             slots.append((cell * factors[table]).sum(axis=1) * TABLES + table)
             source.append(rows)
         source = np.concatenate(source)
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(source), dimension, np.int32)), pa.array(np.concatenate(slots)),
-             batch.column("vec_id").take(pa.array(source)), batch.column("vector").take(pa.array(source))],
-            names=["dimension", "slot", "vec_id", "vector"],
+             batch.column("vec_id").take(pa.array(source)), batch.column("vector").take(pa.array(source)),
+             pa.array(np.concatenate(home))],
+            names=["dimension", "slot", "vec_id", "vector", "home"],
         )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,14 +123,58 @@ def _hashed(rows: DataFrame, longest: dict[int, float], probes: int, seed: int)
                         last, drawn = dimension, projections(dimension)
                     yield place(batch.filter(pa.array(sizes == dimension)), dimension, drawn)
 
-    return rows.select("vec_id", "vector").mapInArrow(find, "dimension int, slot long, vec_id long, vector array<double>")
+    return rows.select("vec_id", "vector").mapInArrow(
+        find, "dimension int, slot long, vec_id long, vector array<double>, home boolean"
+    )
 
 
 def _best(found: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest of each query; equal scores (but for rounding) go to the smaller id."""
-    found = found.assign(near=-found["score"].round(12)).drop_duplicates(["query_id", "vec_id"])
-    found = found.sort_values(["query_id", "near", "vec_id"])
-    return found[found.groupby("query_id").cumcount() < k][["query_id", "vec_id", "score"]]
+    """The ``k`` nearest of each query; equal scores go to the smaller id."""
+    found = found.drop_duplicates(["dimension", "query_id", "vec_id"]).sort_values(
+        ["dimension", "query_id", "score", "vec_id"], ascending=[True, True, False, True]
+    )
+    return found[found.groupby(["dimension", "query_id"]).cumcount() < k]
+
+
+def _near_enough(scores: np.ndarray, least: np.ndarray, k: int, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of scores among the ``k`` best of their row and not below ``least``, but for rounding."""
+    if scores.shape[1] > k:
+        least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+    return np.nonzero((scores >= (least - slack)[:, None]) & (scores > -np.inf))
+
+
+def _compared(stored: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of every query in each cell, but none that scores less than ``least``.
+
+    Both sides hold cell, dimension, slot, part, vec_id and vector.
+    """
+
+    def compare(near: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        out, buckets = [], dict(list(near.groupby(["dimension", "slot", "part"])))
+        for key, asking in wanted.groupby(["dimension", "slot", "part"]):
+            if (bucket := buckets.get(key)) is None:
+                continue
+            matrix, ids = np.stack(bucket["vector"]), bucket["vec_id"].to_numpy()
+            longest = np.linalg.norm(matrix, axis=1).max()
+            for first in range(0, len(asking), 256):
+                block = asking.iloc[first : first + 256]
+                own, query = np.stack(block["vector"]), block["vec_id"].to_numpy()
+                scores = own @ matrix.T
+                scores[query[:, None] == ids[None, :]] = -np.inf
+                slack = 1e-12 * longest * np.linalg.norm(own, axis=1)
+                row, column = _near_enough(scores, block["least"].to_numpy(), k, slack)
+                # Summed in one order everywhere, so that equal vectors score the same.
+                exact = (own[row] * matrix[column]).sum(axis=1)
+                out.append(pd.DataFrame(
+                    {"dimension": key[0], "query_id": query[row], "vec_id": ids[column], "score": exact}
+                ))
+        none = {name: [] for name in ("dimension", "query_id", "vec_id", "score")}
+        return _best(pd.concat(out), k) if out else pd.DataFrame(none)
+
+    columns = ["cell", "dimension", "slot", "part", "vec_id", "vector"]
+    return stored.select(columns).groupBy("cell").cogroup(asked.select(*columns, "least").groupBy("cell")).applyInPandas(
+        compare, "dimension int, query_id long, vec_id long, score double"
+    )
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probes: int = PROBES, seed: int = 11) -> DataFrame:
@@ -136,7 +185,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probes: int = PRO
     neighbour. Vectors that are null, zero, or hold a null or non-finite component take no part.
     Vectors of different dimensions have no inner product, so each dimension is searched among
     its own vectors. Rows that repeat a ``vec_id`` count once in each dimension.
-    A bucket of any size is compared as a whole, in parts of ``CELL_VECTORS``.
+    A bucket of any size is compared as a whole, in parts of ``CELL_VECTORS``. A query that finds
+    fewer than ``k`` vectors is compared with all of them, so small tables return all candidates.
     """
     rows = usable_vectors(vectors)
     sizes = rows.groupBy(F.size("vector").alias("dimension")).agg(F.max("norm").alias("longest"), F.count("*").alias("n")).collect()
@@ -149,49 +199,55 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, probes: int = PRO
     copies = Window.partitionBy("vector").orderBy("vec_id")
     stored = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     queries = rows.join(vectors.where(is_query).select("vec_id").distinct(), "vec_id", "left_semi")
-    stored = _hashed(stored, longest, 1, seed)
+    hashed = _hashed(stored, longest, 1, seed)
     asked = _hashed(queries, longest, probes, seed)
 
-    large = stored.groupBy("slot").count().where(F.col("count") > CELL_VECTORS).select(
+    large = hashed.groupBy("slot").count().where(F.col("count") > CELL_VECTORS).select(
         "slot", F.ceil(F.col("count") / CELL_VECTORS).cast("int").alias("parts")
     )
     parts = F.coalesce("parts", F.lit(1))
-    stored = stored.join(large, "slot", "left").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
-    asked = asked.join(large, "slot", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     cells = 1 + total // CELL_VECTORS
     # The table is part of the cell, so a cell holds about CELL_VECTORS vectors of one table.
-    cell = F.struct(F.pmod("slot", F.lit(TABLES)), F.pmod(F.xxhash64("slot", "part"), F.lit(cells))).alias("cell")
-
-    def compare(near: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out, buckets = [], dict(list(near.groupby(["dimension", "slot", "part"])))
-        for key, asking in wanted.groupby(["dimension", "slot", "part"]):
-            if (bucket := buckets.get(key)) is None:
-                continue
-            matrix, ids = np.stack(bucket["vector"]), bucket["vec_id"].to_numpy()
-            by = np.argsort(ids)
-            matrix, ids = matrix[by], ids[by]
-            for first in range(0, len(asking), 256):
-                block = asking.iloc[first : first + 256]
-                own, query = np.stack(block["vector"]), block["vec_id"].to_numpy()
-                scores = np.round(own @ matrix.T, 12)
-                scores[query[:, None] == ids[None, :]] = -np.inf
-                top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                row = np.repeat(np.arange(len(own)), top.shape[1])
-                column = top.ravel()
-                real = scores[row, column] > -np.inf
-                row, column = row[real], column[real]
-                exact = (own[row] * matrix[column]).sum(axis=1)
-                out.append(pd.DataFrame({"query_id": query[row], "vec_id": ids[column], "score": exact}))
-        return _best(pd.concat(out), k) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    found = stored.select(cell, "dimension", "slot", "part", "vec_id", "vector").groupBy("cell").cogroup(
-        asked.select(cell, "dimension", "slot", "part", "vec_id", "vector").groupBy("cell")
-    ).applyInPandas(compare, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 12)), "vec_id")
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score"
+    cell = F.struct(F.pmod("slot", F.lit(TABLES)), F.pmod(F.xxhash64("slot", "part"), F.lit(cells)))
+    hashed = hashed.join(large, "slot", "left").withColumn(
+        "part", F.pmod(F.xxhash64("vec_id"), parts).cast("int")
+    ).withColumn("cell", cell)
+    asked = asked.join(large, "slot", "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), parts - 1))
+    ).withColumn("cell", cell)
+
+    scratch, anything = Scratch(vectors.sparkSession, "nearest-vectors"), F.lit(float("-inf"))
+    query = ["dimension", "query_id"]
+
+    def merged(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*query).orderBy(F.desc("score"), "vec_id")
+        return found.groupBy(*query, "vec_id").agg(F.max("score").alias("score")).withColumn(
+            "rank", F.row_number().over(order)
+        ).where(F.col("rank") <= k)
+
+    # What a query finds in its own buckets tells other buckets what is not worth returning.
+    own = scratch.store(_compared(hashed, asked.where("home").withColumn("least", anything), k), "own")
+    asking = F.col("query_id").alias("vec_id")
+    least = merged(own).where(F.col("rank") == k).select("dimension", asking, F.col("score").alias("least"))
+    others = asked.where("not home").join(least, ["dimension", "vec_id"], "left").withColumn(
+        "least", F.coalesce("least", anything)
     )
+    found = scratch.store(merged(own.unionByName(_compared(hashed, others, k))), "found")
+
+    # Queries that found too few are compared with all vectors of their dimension.
+    full = found.where(F.col("rank") == k).select("dimension", asking)
+    few = queries.select("dimension", "vec_id", "vector").join(full, ["dimension", "vec_id"], "left_anti")
+    few = scratch.store(few, "few")
+    if not few.isEmpty():
+        whole = F.struct(F.lit(0), F.col("part"))
+        every = stored.withColumn("slot", F.lit(0)).withColumn(
+            "part", F.pmod(F.xxhash64("vec_id"), F.lit(cells)).cast("int")
+        ).withColumn("cell", whole)
+        few = few.withColumn("slot", F.lit(0)).withColumn("least", anything).withColumn(
+            "part", F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))
+        ).withColumn("cell", whole)
+        found = merged(found.drop("rank").unionByName(_compared(every, few, k)))
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
