@@ -6,20 +6,15 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airtally.functions.names import fold_name
+from airtally.functions.names import fold_name, is_named
 
 _BRACKETS = re.compile(r"\([^()]*\)$")
 
 
-def _named(column: str) -> Column:
-    """Whether the column holds more than white space."""
-    return F.col(column).isNotNull() & ~F.col(column).rlike(r"(?U)^\s*$")
-
-
 def song_key(text: str) -> str:
     """Spelling-independent form: trimmed, composed accents, plain apostrophes, lower case."""
     return unicodedata.normalize("NFC", text.strip()).replace("’", "'").lower()
@@ -50,7 +45,7 @@ def song_keys(artists: pd.Series, titles: pd.Series) -> pd.DataFrame:
 
 def song_spellings(plays: DataFrame) -> DataFrame:
     """Every (artist, title) as stations write it, with the keys of its song."""
-    named = plays.where(_named("artist") & _named("title"))
+    named = plays.where(is_named("artist") & is_named("title"))
     return named.select("artist", "title").distinct().withColumn("k", song_keys("artist", "title")).select(
         "artist", "title", "k.artist_key", "k.title_key"
     )
@@ -83,7 +78,7 @@ def weekly_chart(plays: DataFrame, n: int = 40) -> DataFrame:
     once. Equal plays share a position, so a chart can be longer than ``n``.
     """
     song = ["norm_artist", "norm_title"]
-    named = plays.where(F.col("timestamp").isNotNull() & _named("artist") & _named("title"))
+    named = plays.where(F.col("timestamp").isNotNull() & is_named("artist") & is_named("title"))
     logged = named.select("timestamp", "radio", "artist", "title").distinct()
     for raw, folded in (("artist", "norm_artist"), ("title", "norm_title")):
         names = named.select(raw).distinct().withColumn(folded, fold_name(raw))

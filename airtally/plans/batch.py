@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airtally.operators import (
-    airplay, catalog, counts, forecast, graph, lateness, messages, offsets, quality, serving, sketches,
+    airplay, catalog, counts, forecast, graph, lateness, messages, offsets, quality, repair, royalties, serving,
+    sketches,
 )
 from airtally.schemas import DEFAULT_ARTIST, DEFAULT_CONSUMER, DEFAULT_TOPIC, PLAY_COLUMNS, PLAY_SCHEMA
 from airtally.settings import run_folder, table_path
@@ -480,6 +481,16 @@ def artist_radio_reach_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return airplay.artist_radio_reach(_plays(spark, data_dir))
 
 
+def airplay_royalty_statement(spark: SparkSession, data_dir: str, fee_cents: int = 1_000_000) -> DataFrame:
+    """Each radio's licence fee shared out among the artists it played."""
+    return royalties.fee_shares(_plays(spark, data_dir), fee_cents)
+
+
+def repair_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays with missing artists, credits and date parts filled in where they can be told."""
+    return repair.repair_plays(_plays(spark, data_dir))
+
+
 # Songs across spellings and radios.
 
 def song_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
