@@ -2,7 +2,7 @@
 
     python -m airtally JOB DATA_DIR [--out FOLDER] [--show N] [--param NAME=VALUE ...]
 
-JOB is any job of ``airtally.plans.batch`` or ``airtally.plans.streams``. The result is
+JOB is any job of ``airtally.plans.batch``, ``streams`` or ``upkeep``. The result is
 written as Parquet to ``--out`` (a folder that must not exist yet) or its first
 rows are printed.
 """
@@ -14,13 +14,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from airtally.plans import batch, streams
+from airtally.plans import batch, streams, upkeep
 
 
 def jobs() -> dict:
     """Every runnable job by name."""
     found = {}
-    for module in (batch, streams):
+    for module in (batch, streams, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)

@@ -8,6 +8,8 @@ archived messages, which is how the jobs run in this repository.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ from airtally.sources.plays import _stream_location
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
 
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic on a Kafka broker. ``options`` reach Spark's source and sink (security, for example)."""
+
+    bootstrap_servers: str
+    name: str
+    partitions: int
+    options: dict[str, str] = field(default_factory=dict)
+
+
 def kafka_options(
     bootstrap_servers: str,
     topic: str,
