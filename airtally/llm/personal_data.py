@@ -9,6 +9,8 @@ Identifiers behind patterns that mostly introduce personal data are personal dat
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,15 @@ _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){13,}+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Words of 5 to 64 characters with a digit.
+#: Words of 5 characters or more with a digit.
 _IDENTIFIER = (
-    r"(?<![\p{L}\p{N}._/@+-])(?=[A-Za-z._/@+-]{0,40}[0-9])[A-Za-z0-9._/@+-]{5,64}+(?![\p{L}\p{N}._/@+-])"
+    r"(?<![\p{L}\p{N}._/@+-])(?=[A-Za-z._/@+-]*+[0-9])[A-Za-z0-9._/@+-]{5,}+(?![\p{L}\p{N}._/@+-])"
 )
 _CONTEXT_CHARACTERS = 48
 _PLACES = "array<struct<start:int,end:int,value:string,before:string>>"
+#: Matches of a text are worked on in blocks of this size, as appending to one long array, or
+#: comparing all matches with each other, takes time that grows with their square.
+_BLOCK = 128
 
 #: Rounds in which scores flow from identifiers to patterns and back.
 ROUNDS = 3
@@ -41,6 +46,19 @@ LEAST_SCORE = 0.6
 LEAST_SUPPORT = 3
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``_BLOCK`` items."""
+    return _with(items, lambda all_items: F.transform(
+        F.filter(F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(_BLOCK)), lambda i: i <= F.size(all_items)),
+        lambda i: F.slice(all_items, i, F.lit(_BLOCK)),
+    ))
+
+
 def places(text: Column, pattern: str) -> Column:
     """All leftmost matches of ``pattern`` that do not overlap: start, end (in characters),
     value and the text just before, in which earlier matches are written as #."""
@@ -60,8 +78,14 @@ def places(text: Column, pattern: str) -> Column:
             end.alias("end"), F.concat(before, F.lit("#")).alias("before"), F.concat(done["out"], F.array(place)).alias("out")
         )
 
-    none = F.struct(F.lit(0).alias("end"), F.lit("").alias("before"), F.array().cast(_PLACES).alias("out"))
-    return F.aggregate(both, none, add, lambda done: done["out"])
+    def add_block(done: Column, block: Column) -> Column:
+        start = F.struct(done["end"].alias("end"), done["before"].alias("before"), F.array().cast(_PLACES).alias("out"))
+        return _with(F.aggregate(block, start, add), lambda new: F.struct(
+            new["end"].alias("end"), new["before"].alias("before"), F.concat(done["out"], F.array(new["out"])).alias("out")
+        ))
+
+    none = F.struct(F.lit(0).alias("end"), F.lit("").alias("before"), F.array().cast(f"array<{_PLACES}>").alias("out"))
+    return F.aggregate(_blocks(both), none, add_block, lambda done: F.flatten(done["out"]))
 
 
 def _digits(value: Column) -> Column:
@@ -98,6 +122,18 @@ def known_entities(text: Column) -> Column:
     return F.concat(kind("email", emails), kind("ip", ips), kind("card", cards), kind("phone", phones))
 
 
+def apart_from(places_found: Column, known: Column) -> Column:
+    """Those of ``places_found`` that overlap none of ``known``."""
+    in_order = F.array_sort(F.transform(known, lambda k: F.struct(k["start"].alias("start"), k["end"].alias("end"))))
+    blocks = F.transform(_blocks(in_order), lambda block: F.struct(
+        F.get(block, F.lit(0))["start"].alias("start"), F.array_max(block["end"]).alias("end"), block.alias("places")
+    ))
+    apart = lambda p, k: (p["end"] <= k["start"]) | (k["end"] <= p["start"])
+    return _with(blocks, lambda found: F.filter(places_found, lambda p: F.forall(
+        found, lambda block: apart(p, block) | F.forall(block["places"], lambda k: apart(p, k))
+    )))
+
+
 def lexical_pattern(before: Column) -> Column:
     """The last two words before an entity in lower case, with # for digits; null without two."""
     words = F.split(F.trim(F.regexp_replace(F.lower(before), r"[\s:=\"'(]+", " ")), " ")
@@ -139,10 +175,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = whole_texts(docs).select(
         "doc_id", known_entities(F.col("text")).alias("known"), places(F.col("text"), _IDENTIFIER).alias("other")
     )
-    apart = lambda p, k: (p["end"] <= k["start"]) | (k["end"] <= p["start"])
-    found = scratch.store(
-        found.withColumn("other", F.filter("other", lambda p: F.forall("known", lambda k: apart(p, k)))), "entities"
-    )
+    found = scratch.store(found.withColumn("other", apart_from(F.col("other"), F.col("known"))), "entities")
     seen = found.select("doc_id", F.explode(F.concat(
         F.transform("known", lambda k: F.struct(F.lit(True).alias("seed"), *(k[c].alias(c) for c in ("start", "end", "value", "before")))),
         F.transform("other", lambda k: F.struct(F.lit(False).alias("seed"), *(k[c].alias(c) for c in ("start", "end", "value", "before")))),
