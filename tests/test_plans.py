@@ -3,6 +3,8 @@ before shuffles and Python runs only where intended."""
 
 from __future__ import annotations
 
+import os
+
 from airtally.operators import counts
 from airtally.plans import batch
 from airtally.sources import read_plays
@@ -38,6 +40,18 @@ def test_name_folding_runs_after_aggregation(spark, sf001):
     assert "HashAggregate" in text[python_at:]  # the aggregate feeding it sits below
 
 
+def test_decoded_messages_are_not_taken_for_small(spark, sf001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, os.path.getsize(f"{sf001}/changelog_messages.parquet") // 8)
+    try:
+        decoded = batch.drop_malformed_messages(spark, sf001)
+        text = plan(decoded.join(decoded.select("partition", "offset", "count"), ["partition", "offset"]))
+    finally:
+        spark.conf.set(limit, before)
+    assert "Broadcast" not in text
+
+
 def test_command_line_lists_every_job():
     from airtally.__main__ import jobs
 
