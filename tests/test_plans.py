@@ -52,6 +52,11 @@ def test_decoded_messages_are_not_taken_for_small(spark, sf001):
     assert "Broadcast" not in text
 
 
+def test_highest_counts_so_far_are_not_broadcast(spark, sf001):
+    for job in (batch.count_regressions, batch.changelog_deltas):
+        assert "Broadcast" not in plan(job(spark, sf001)), job.__name__
+
+
 def test_command_line_lists_every_job():
     from airtally.__main__ import jobs
 
