@@ -33,7 +33,8 @@ def rekeyed_messages(messages: DataFrame, partitions: int, bucket_seconds: int =
     earlier = Window.partitionBy("new_partition").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.groupBy(*span).agg(F.max("place").alias("size"))
     before = sizes.select(*span, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    return placed.join(before, span).withColumn("new_offset", F.col("before") + F.col("place") - 1).drop(
+    # Sorted and merged: neither the messages nor a long history of spans fits one process.
+    return placed.join(before.hint("merge"), span).withColumn("new_offset", F.col("before") + F.col("place") - 1).drop(
         "span", "place", "before"
     )
 

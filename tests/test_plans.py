@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import os
 
-from airtally.operators import counts
+from airtally.operators import counts, rekey
 from airtally.plans import batch
-from airtally.sources import read_plays
+from airtally.sources import read_plays, read_topic
 
 
 def plan(df) -> str:
@@ -57,6 +57,11 @@ def test_highest_counts_so_far_are_not_broadcast(spark, sf001):
         assert "Broadcast" not in plan(job(spark, sf001)), job.__name__
 
 
+def test_rekeyed_messages_are_not_broadcast(spark, sf001):
+    moved = rekey.rekeyed_messages(read_topic(spark, f"{sf001}/changelog_messages.parquet"), 8)
+    assert "Broadcast" not in plan(moved)
+
+
 def test_command_line_lists_every_job():
     from airtally.__main__ import jobs
 
