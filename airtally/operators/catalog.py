@@ -106,33 +106,42 @@ def simulcasts(plays: DataFrame, seconds: float = 60) -> DataFrame:
 
     Time is cut into spans of ``seconds``. A play can only match another radio in its own span
     or a neighbouring one, and there the radio's first and last play of the song decide. So a
-    play meets three rows of each radio at most, however popular the song.
+    play meets three rows of each radio at most, however popular the song. Spans are dealt in
+    blocks that also get a copy of the spans next to them: plays are shuffled once, and matches
+    are counted where they are found.
     """
     reach = round(seconds * 1_000_000)
     width = max(1, reach)
     song = ["artist", "title"]
-    logged = plays.dropna(subset=["timestamp", "radio", *song]).select(
+    span = F.col("span")
+    blocks = F.array_distinct(F.transform(F.array(span, span - 1, span + 1), lambda s: F.floor(s / F.lit(60))))
+    per_radio = plays.dropna(subset=["timestamp", "radio", *song]).select(
         *song, "radio", F.unix_micros("timestamp").alias("at")
-    ).distinct().withColumn("span", F.floor(F.col("at") / F.lit(width)))
-    aired = logged.groupBy(*song, "span", F.col("radio").alias("other")).agg(
-        F.min("at").alias("first"), F.max("at").alias("last")
-    ).withColumn("span", F.explode(F.array(F.col("span") - 1, F.col("span"), F.col("span") + 1)))
-    near = (F.col("first") <= F.col("at") + reach) & (F.col("last") >= F.col("at") - reach)
-    matched = logged.join(aired, [*song, "span"]).where(near & (F.col("radio") != F.col("other")))
-    directed = matched.select(*song, "at", "radio", "other").distinct().groupBy("radio", "other").agg(
+    ).withColumn("span", F.floor(F.col("at") / F.lit(width))).withColumn("block", F.explode(blocks)).repartition(
+        *song, "block"
+    ).groupBy(*song, "block", "span", "radio").agg(F.collect_set("at").alias("times"))
+    aired = F.collect_list(F.struct("radio", F.array_min("times").alias("first"), F.array_max("times").alias("last")))
+    around = Window.partitionBy(*song, "block").orderBy("span").rangeBetween(-1, 1)
+    starts = per_radio.withColumn("near", aired.over(around)).where(
+        F.floor(span / F.lit(60)) == F.col("block")
+    ).select("radio", "near", F.explode("times").alias("at"))
+    matches = F.filter("near", lambda n: (
+        (n["radio"] != F.col("radio")) & (n["first"] <= F.col("at") + reach) & (n["last"] >= F.col("at") - reach)
+    ))
+    # Each play also counts once for its radio alone, under no other radio.
+    others = F.array_append(F.array_distinct(F.transform(matches, lambda n: n["radio"])), F.lit(None))
+    directed = starts.select("radio", F.explode(others).alias("other")).groupBy("radio", "other").agg(
         F.count(F.lit(1)).alias("matched")
-    )
+    ).withColumn("n", F.max(F.when(F.col("other").isNull(), F.col("matched"))).over(Window.partitionBy("radio")))
+    # What matches is matched as well, so every pair has both directions.
     is_a = F.col("radio") < F.col("other")
-    pairs = directed.groupBy(
+    pairs = directed.where("other is not null").groupBy(
         F.least("radio", "other").alias("radio_a"), F.greatest("radio", "other").alias("radio_b")
     ).agg(
-        F.coalesce(F.sum(F.when(is_a, F.col("matched"))), F.lit(0)).alias("matched_a"),
-        F.coalesce(F.sum(F.when(~is_a, F.col("matched"))), F.lit(0)).alias("matched_b"),
+        F.sum(F.when(is_a, F.col("matched"))).alias("matched_a"), F.sum(F.when(~is_a, F.col("matched"))).alias("matched_b"),
+        F.sum("n").alias("n"),
     )
-    totals = logged.groupBy("radio").agg(F.count(F.lit(1)).alias("n"))
-    for side in ("a", "b"):
-        pairs = pairs.join(totals.select(F.col("radio").alias(f"radio_{side}"), F.col("n").alias(f"n_{side}")), f"radio_{side}")
-    share = (F.col("matched_a") + F.col("matched_b")) / (F.col("n_a") + F.col("n_b"))
+    share = (F.col("matched_a") + F.col("matched_b")) / F.col("n")
     return pairs.select("radio_a", "radio_b", "matched_a", "matched_b", share.alias("share"))
 
 

@@ -62,6 +62,10 @@ def test_rekeyed_messages_are_not_broadcast(spark, sf001):
     assert "Broadcast" not in plan(moved)
 
 
+def test_simulcasts_read_plays_once(spark, sf001):
+    assert plan(batch.simulcast_radios(spark, sf001)).count("FileScan parquet") == 1
+
+
 def test_command_line_lists_every_job():
     from airtally.__main__ import jobs
 
