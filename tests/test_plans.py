@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from airtally.operators import counts, rekey
+from airtally.operators import counts, graph, rekey
 from airtally.plans import batch
 from airtally.sources import read_plays, read_topic
 
@@ -66,6 +66,15 @@ def test_simulcasts_read_plays_once(spark, sf001):
     assert plan(batch.simulcast_radios(spark, sf001)).count("FileScan parquet") == 1
 
 
+def test_previous_plays_need_no_join(spark, sf001):
+    assert "Join" not in plan(batch.back_to_back_repeats(spark, sf001))
+    assert "Join" not in plan(graph.song_transitions(read_plays(spark, f"{sf001}/plays.parquet")))
+
+
+def test_weekly_chart_looks_for_repeats_once(spark, sf001):
+    assert plan(batch.weekly_song_chart(spark, sf001)).count("Exchange hashpartitioning(timestamp") == 1
+
+
 def test_command_line_lists_every_job():
     from airtally.__main__ import jobs
 
