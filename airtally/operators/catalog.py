@@ -79,7 +79,7 @@ def weekly_chart(plays: DataFrame, n: int = 40) -> DataFrame:
     """
     song = ["norm_artist", "norm_title"]
     named = plays.where(F.col("timestamp").isNotNull() & is_named("artist") & is_named("title"))
-    logged = named.select("timestamp", "radio", "artist", "title").distinct()
+    logged = named.select("timestamp", "radio", "artist", "title")  # repeats go once names are folded
     for raw, folded in (("artist", "norm_artist"), ("title", "norm_title")):
         names = named.select(raw).distinct().withColumn(folded, fold_name(raw))
         logged = logged.join(names, raw)
