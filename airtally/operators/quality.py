@@ -41,9 +41,20 @@ def play_check_reason(plays: DataFrame) -> DataFrame:
     return plays.withColumn("reason", reason)
 
 
+def dealt_plays(plays: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Plays dealt so that equal rows share a task, which gets about ``rows_per_task`` at most.
+
+    Few plays repeat, so tasks that look for repeats keep nearly every row in memory. That stays
+    bounded as the number of tasks grows with the plays.
+    """
+    tasks = -(-plays.count() // rows_per_task)
+    usual = int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return plays.repartition(*([tasks] if tasks > usual else []), *PLAY_COLUMNS)
+
+
 def dedupe_plays(plays: DataFrame) -> DataFrame:
     """One row per distinct play (all columns equal, nulls equal) with its copy count."""
-    return plays.groupBy(*PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return dealt_plays(plays).groupBy(*PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def artist_spellings(plays: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
+from airtally.operators import quality
 from airtally.plans import batch
+from airtally.sources import read_plays
 from tests import brute
 from tests.frames import assert_same_rows, spark_rows
 
@@ -114,3 +116,10 @@ def test_partitioned_copy_reads_back_the_same_rows(spark, odd):
     back = batch.partition_plays_by_radio_date(spark, odd)
     src = read_plays(spark, f"{odd}/plays.parquet")
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_tasks_that_look_for_repeats_grow_in_number(spark, tiny):
+    plays = read_plays(spark, f"{tiny}/plays.parquet")
+    dealt = quality.dealt_plays(plays, rows_per_task=plays.count() // 20)
+    assert dealt.rdd.getNumPartitions() >= 20
+    assert dealt.count() == plays.count()
