@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.names import fold_name, is_named
+from airtally.operators.quality import dealt_plays
 from airtally.schemas import PLAY_COLUMNS
 
 
@@ -16,7 +17,7 @@ def fee_shares(plays: DataFrame, fee_cents: int) -> DataFrame:
     don't count. Shares are rounded down, and the cents left over go one each to the artists that
     lost the largest fractions, ties to the smaller name. So a radio's shares sum to its fee.
     """
-    once = plays.where(F.col("radio").isNotNull() & is_named("artist")).select(*PLAY_COLUMNS).distinct()
+    once = dealt_plays(plays).where(F.col("radio").isNotNull() & is_named("artist")).select(*PLAY_COLUMNS).distinct()
     spelled = once.groupBy("radio", "artist").agg(F.count(F.lit(1)).alias("n"))
     names = plays.where(is_named("artist")).select("artist").distinct().withColumn("norm_artist", fold_name("artist"))
     counted = spelled.join(names, "artist").groupBy("radio", "norm_artist").agg(F.sum("n").alias("plays"))
