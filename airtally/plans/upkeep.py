@@ -15,6 +15,7 @@ from airtally.functions.names import fold_name, is_named
 from airtally.functions.payload import encode_counts
 from airtally.operators import messages, offsets, rekey, serving
 from airtally.operators.counts import count_by_key
+from airtally.operators.quality import dealt_plays
 from airtally.schemas import COUNT_KEY, DEFAULT_CONSUMER, DEFAULT_TOPIC, LEDGER_SCHEMA, PLAY_COLUMNS, SERVING_KEY
 from airtally.settings import ensure_checkpoint_dir, run_folder, table_path
 from airtally.sources import read_ledger, read_plays, read_serving, read_topic
@@ -32,7 +33,7 @@ def clean_counts(plays: DataFrame) -> DataFrame:
     Repeated rows count once, and all spellings of an artist under the most frequent one.
     """
     ensure_checkpoint_dir(plays.sparkSession)
-    raw = count_by_key(plays.where(_complete()).select(*PLAY_COLUMNS).distinct()).checkpoint()
+    raw = count_by_key(dealt_plays(plays).where(_complete()).select(*PLAY_COLUMNS).distinct()).checkpoint()
     spelled = raw.groupBy("artist").agg(F.sum("count").alias("n")).withColumn("folded", fold_name("artist"))
     usual = spelled.groupBy("folded").agg(F.min(F.struct(-F.col("n"), F.col("artist").alias("name")))["name"].alias("name"))
     names = spelled.join(usual, "folded").select("artist", "name")
