@@ -10,6 +10,7 @@ shard for a later sequence. Only a shard's last sequence can be short.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,6 +36,8 @@ QUERY_TOKENS = 24
 #: Encoded words that a worker remembers at once. Words with capitals or marks, which are soon put
 #: together from plain ones, get an eighth of the room.
 _CACHE_WORDS = 800_000
+#: Below this code point, accented Latin letters stay single letters when lowered.
+_LATIN = 0x130
 _K1, _B = 1.2, 0.75
 #: Byte-level models write each byte as a letter: visible Latin-1 characters stand for
 #: themselves, and the other bytes, in order, for the characters from 256 on.
@@ -45,9 +48,10 @@ _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not
 class WordIds(dict):
     """Token ids of words, as arrays of type ``code``, each encoded once, when it is missing.
 
-    Most words are letters with full stops or commas after them. With a tokenizer that lowers
-    case and splits letters from marks, the letters are one unit of its model, so these words
-    need no normalising and splitting; ``plain`` tells whether that holds for this tokenizer.
+    Most words are letters with marks after them. With a tokenizer that lowers case and splits
+    letters from marks, the letters are one unit of its model, so these words need no normalising
+    and splitting; ``plain`` tells whether that holds for this tokenizer. ``latin`` tells whether
+    it only lowers accented Latin letters too, which Python does faster.
     """
 
     def __init__(self, definition: str, code: str = "I") -> None:
@@ -55,14 +59,22 @@ class WordIds(dict):
         self.code = code
         self.tokenizer = Tokenizer.from_str(definition)
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.latin = self.normalizer is not None and all(
+            self.normalizer.normalize_str(letter) == letter.lower() for letter in map(chr, range(0xAA, _LATIN))
+        )
         self.plain = self.normalizer is not None and all(
             self._whole(letters + marks) == self._letters(letters) + self._whole(marks)
-            for letters in ("Word", "abcxyz", "QUARTZ", "\u00c9t\u00e9") for marks in (",", ".,", ".")
+            for letters in ("Word", "abcxyz", "QUARTZ", "\u00c9t\u00e9")
+            for marks in (*string.punctuation, ".,", string.punctuation)
         )
 
+    def _simple(self, word: str) -> bool:
+        """Whether normalising the word only lowers its letters."""
+        return word.isascii() or self.latin and ord(max(word)) < _LATIN
+
     def _letters(self, word: str) -> bytes:
         """Ids of a word of letters only, as one unit of the model."""
-        low = word.lower() if word.isascii() else self.normalizer.normalize_str(word)
+        low = word.lower() if self._simple(word) else self.normalizer.normalize_str(word)
         if not low.isalpha():
             return self._whole(word)
         if not low.isascii():
@@ -74,9 +86,9 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text, room = word.decode(), _CACHE_WORDS // 8
-        letters = text.rstrip(".,")
+        letters = text.rstrip(string.punctuation)
         if self.plain and letters.isalpha() and (
-            letters.isascii() or self.normalizer.normalize_str(letters).isalpha()  # else marks may join what follows
+            self._simple(letters) or self.normalizer.normalize_str(letters).isalpha()  # else marks may join what follows
         ):
             plain = letters.lower() if letters.isascii() else letters
             if plain == text:
