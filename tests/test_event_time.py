@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pandas as pd
 from pyspark.sql import functions as F
 
 from airtally.plans import batch, streams
+from airtally.settings import work_root
 from airtally.sources import read_plays
 from tests import brute
 from tests.frames import assert_same_rows, spark_rows
@@ -27,6 +30,12 @@ def test_stream_dedupe_keeps_one_copy(spark, odd):
     assert_same_rows(spark_rows(kept), spark_rows(distinct), "dedupe")
 
 
+def test_stream_dedupe_keeps_its_state_on_disk(spark, tiny):
+    streams.stream_dedupe_plays(spark, tiny)
+    runs = Path(work_root(spark).removeprefix("file:")) / "stream_dedupe"
+    assert list(runs.glob("*/checkpoint/state/**/*.zip")) and not list(runs.glob("*/checkpoint/state/**/*.delta"))
+
+
 def test_late_play_report(spark, odd):
     p = brute.load(odd, "plays")
     p = p[p["timestamp"].notna()].copy()
