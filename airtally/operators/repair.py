@@ -21,12 +21,13 @@ def _most_frequent(column: str) -> Column:
     return F.min(F.struct(-F.col("n"), F.col(column).alias("value")))["value"]
 
 
-def artists_by_title(plays: DataFrame) -> DataFrame:
-    """The artist of every title that belongs to one artist alone, as it is mostly spelled."""
+def artists_by_title(plays: DataFrame, titles: DataFrame) -> DataFrame:
+    """The artist of each of ``titles`` that belongs to one artist alone, as it is mostly spelled."""
+    # Many titles are joined to counts, not to plays, which would all have to be sorted.
     spelled = plays.where(F.col("title").isNotNull() & is_named("artist")).groupBy("title", "artist").agg(
         F.count(F.lit(1)).alias("n")
-    )
-    folded = plays.where(is_named("artist")).select("artist").distinct().withColumn("folded", fold_name("artist"))
+    ).join(titles, "title", "left_semi")
+    folded = spelled.select("artist").distinct().withColumn("folded", fold_name("artist"))
     return spelled.join(folded, "artist").groupBy("title").agg(
         _most_frequent("artist").alias("found"), (F.min("folded") == F.max("folded")).alias("alone")
     ).where("alone").drop("alone")
@@ -55,16 +56,16 @@ def repair_plays(plays: DataFrame) -> DataFrame:
 
     no_artist = F.col("artist").isNull() & F.col("title").isNotNull()
     titles = plays.where(no_artist).select("title").distinct()
-    known = artists_by_title(plays.join(titles, "title", "left_semi"))
+    known = artists_by_title(plays, titles)
     found = plays.where(no_artist).join(known, "title", "left").withColumn("artist", F.col("found"))
     plays = plays.where(~no_artist).unionByName(found.drop("found").checkpoint())
 
     song = ["title", "artist"]
     no_credits = F.col("allArtists").isNull() & F.col("title").isNotNull() & F.col("artist").isNotNull()
     songs = plays.where(no_credits).select(*song).distinct()
-    usual = plays.where("allArtists is not null").join(songs, song, "left_semi").groupBy(*song, "allArtists").agg(
+    usual = plays.where("allArtists is not null").groupBy(*song, "allArtists").agg(
         F.count(F.lit(1)).alias("n")
-    ).groupBy(*song).agg(_most_frequent("allArtists").alias("found"))
+    ).join(songs, song, "left_semi").groupBy(*song).agg(_most_frequent("allArtists").alias("found"))
     found = plays.where(no_credits).join(usual, song, "left").withColumn("allArtists", F.col("found"))
     plays = plays.where(~no_credits).unionByName(found.drop("found"))
 

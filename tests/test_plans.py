@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from airtally.operators import counts, graph, rekey
+from airtally.operators import counts, graph, rekey, repair
 from airtally.plans import batch
 from airtally.sources import read_plays, read_topic
 
@@ -98,3 +98,15 @@ def test_command_line_writes_a_result(spark, tiny, tmp_path):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert spark.read.parquet(str(out)).count() == batch.max_offsets_per_partition(spark, tiny).count()
+
+
+def test_repair_joins_counts_instead_of_plays(spark, tiny):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with more songs than fit in a broadcast
+    try:
+        repaired = repair.repair_plays(read_plays(spark, f"{tiny}/plays.parquet"))
+        lines = repaired._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joined = [after for line, after in zip(lines, lines[1:]) if "Join LeftSemi" in line]
+    assert joined and all("Aggregate" in line for line in joined)
