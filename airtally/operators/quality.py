@@ -48,8 +48,8 @@ def dealt_plays(plays: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
     bounded as the number of tasks grows with the plays.
     """
     tasks = -(-plays.count() // rows_per_task)
-    usual = int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return plays.repartition(*([tasks] if tasks > usual else []), *PLAY_COLUMNS)
+    # Without a number Spark would join tasks by their compressed size, which says little about memory.
+    return plays.repartition(max(tasks, plays.sparkSession.sparkContext.defaultParallelism), *PLAY_COLUMNS)
 
 
 def dedupe_plays(plays: DataFrame) -> DataFrame:

@@ -123,3 +123,17 @@ def test_tasks_that_look_for_repeats_grow_in_number(spark, tiny):
     dealt = quality.dealt_plays(plays, rows_per_task=plays.count() // 20)
     assert dealt.rdd.getNumPartitions() >= 20
     assert dealt.count() == plays.count()
+
+
+def test_tasks_that_look_for_repeats_are_not_joined(spark, tiny):
+    """Plays that repeat their columns compress well, so tasks of a small size can hold many of them."""
+    plays = read_plays(spark, f"{tiny}/plays.parquet")
+    limit = plays.count() // 4
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        task = F.spark_partition_id().alias("task")
+        largest = quality.dealt_plays(plays, rows_per_task=limit).groupBy(task).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert largest < 1.3 * limit
