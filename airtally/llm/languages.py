@@ -27,7 +27,7 @@ _BITS = 17
 _CHAINS = 400
 _PASSES = 20
 #: Words that forward-backward handles together.
-_WORDS = 1 << 20
+_WORDS = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 
